@@ -50,6 +50,15 @@ def _range_bad(field: str) -> Column | None:
     return reduce(lambda a, b: a | b, bad)
 
 
+def has_null_item(arr: Column) -> Column:
+    """True when an array holds a null item.
+
+    Joining with and without a null replacement differs exactly when an item
+    is null; unlike a lambda this stays inside whole-stage code generation.
+    """
+    return F.length(F.array_join(arr, "", "\u0001")) > F.length(F.array_join(arr, ""))
+
+
 def schema_rules(columns: list[str], domains: dict[str, list[str]]) -> list[tuple[str, Column]]:
     """Per contract field present in ``columns``: (field, rule name or null).
 
@@ -73,7 +82,7 @@ def schema_rules(columns: list[str], domains: dict[str, list[str]]) -> list[tupl
         if rng is not None:
             branches.append((c.isNotNull() & rng, "range"))
         if f in LIST_FIELDS:
-            branches.append((c.isNotNull() & F.exists(c, lambda x: x.isNull()), "item"))
+            branches.append((c.isNotNull() & has_null_item(c), "item"))
         if not branches:
             continue
         expr = None
