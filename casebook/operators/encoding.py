@@ -20,11 +20,12 @@ DICTIONARY_COLUMNS = CATEGORICAL_FEATURES + TARGETS
 
 # Creation order as one sortable key: created_at ascending with nulls last,
 # then ticket_id, then updated_at ascending with nulls last.
-_FIRST_SEEN_KEY = F.struct(
-    F.col("created_at").isNull().alias("a"), F.col("created_at").alias("b"),
-    F.col("ticket_id").alias("c"),
-    F.col("updated_at").isNull().alias("d"), F.col("updated_at").alias("e"),
-)
+def first_seen_key() -> Column:
+    return F.struct(
+        F.col("created_at").isNull().alias("a"), F.col("created_at").alias("b"),
+        F.col("ticket_id").alias("c"),
+        F.col("updated_at").isNull().alias("d"), F.col("updated_at").alias("e"),
+    )
 
 
 def category_dictionary(df: DataFrame, columns: list[str] | None = None, needs_unknown: bool = False) -> DataFrame:
@@ -36,7 +37,7 @@ def category_dictionary(df: DataFrame, columns: list[str] | None = None, needs_u
     map-side, so no column's rows meet in one task.
     """
     columns = DICTIONARY_COLUMNS if columns is None else columns
-    long = df.select(_FIRST_SEEN_KEY.alias("k"), F.explode(F.array(*[
+    long = df.select(first_seen_key().alias("k"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), domain_text(c).alias("value")) for c in columns
     ])).alias("cv")).select("k", "cv.column", "cv.value").where(F.col("value").isNotNull())
     firsts = long.groupBy("column", "value").agg(F.min("k").alias("k"))

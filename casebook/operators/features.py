@@ -66,11 +66,10 @@ class FeatureModel:
             F.raise_error(F.concat(F.lit(f"{self.target} not seen in training: "),
                                    F.coalesce(F.col(self.target), F.lit("null"))))).cast("double")
 
-    def entries(self) -> Column:
+    def entries(self, tfidf: str = "tfidf") -> Column:
         """The row's non-zero vector entries as ``array<struct<index:int, value:double>>``."""
         v = self.tfidf_width
-        tf = F.transform(TF.weights(combine_text(), self.vocab),
-                         lambda t: F.struct(t["index"].alias("index"), t["weight"].alias("value")))
+        tf = F.transform(F.col(tfidf), lambda t: F.struct(t["index"].alias("index"), t["weight"].alias("value")))
         dense = [(v + i, c) for i, c in enumerate(E.encode_bool())]
         dense += [(v + len(BOOLEAN_FEATURES) + i, c) for i, c in enumerate(E.fill_numeric())]
         dense_entries = F.filter(
@@ -87,10 +86,10 @@ class FeatureModel:
         hot_entries = F.filter(F.array(*hot), lambda e: e.isNotNull())
         return F.concat(tf, dense_entries, hot_entries)
 
-    def vector_columns(self) -> list[Column]:
+    def vector_columns(self, tfidf: str = "tfidf") -> list[Column]:
         """One double column per vector slot, for ``VectorAssembler``."""
         v = self.tfidf_width
-        wm = TF.weight_map(combine_text(), self.vocab)
+        wm = F.map_from_entries(F.transform(F.col(tfidf), lambda t: F.struct(t["index"], t["weight"])))
         cols = [F.coalesce(F.try_element_at(wm, F.lit(i)), F.lit(0.0)).alias(f"f_tfidf_{i}") for i in range(v)]
         cols += [c.cast("double").alias(f"f_bool_{i}") for i, c in enumerate(E.encode_bool())]
         cols += [c.alias(f"f_num_{i}") for i, c in enumerate(E.fill_numeric())]
@@ -110,16 +109,22 @@ def fit_features(train: DataFrame, target: str = "category", handle_unknown: boo
     return FeatureModel(vocab, feat, labels, target, handle_unknown)
 
 
+def with_tfidf(df: DataFrame, model: FeatureModel) -> DataFrame:
+    return TF.with_weights(df.withColumn("_text", combine_text()), "_text", model.vocab, "tfidf").drop("_text")
+
+
 def assemble_long(df: DataFrame, model: FeatureModel, key: str = "position") -> DataFrame:
     """Per row and non-zero entry: key, index, value, label."""
-    return df.select(F.col(key), model.label().alias("label"), F.explode(model.entries()).alias("e")).select(
+    entries = with_tfidf(df, model).select(F.col(key), model.label().alias("label"),
+                                           F.explode_outer(model.entries()).alias("e"))
+    return entries.where(F.col("e").isNotNull()).select(
         key, F.col("e.index").cast("int").alias("index"), F.col("e.value").alias("value"), "label")
 
 
 def assemble_vectors(df: DataFrame, model: FeatureModel, keep: list[str]) -> DataFrame:
     """``keep`` columns, ``label`` and a ``features`` vector (sparse where it pays)."""
     cols = model.vector_columns()
-    wide = df.select(*keep, model.label().alias("label"), *cols)
+    wide = with_tfidf(df, model).select(*keep, model.label().alias("label"), *cols)
     names = [c for c in wide.columns if c.startswith("f_")]
     return VectorAssembler(inputCols=names, outputCol="features").transform(wide).select(*keep, "label", "features")
 

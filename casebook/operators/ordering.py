@@ -13,18 +13,13 @@ _LOW_BITS = (1 << 33) - 1
 
 # Creation order used by the split and the category dictionaries: created_at
 # ascending with nulls last, then ticket_id, then updated_at with nulls last.
-CREATION_ORDER = [
-    F.col("created_at").asc_nulls_last(),
-    F.col("ticket_id").asc_nulls_last(),
-    F.col("updated_at").asc_nulls_last(),
-]
+def creation_order() -> list[Column]:
+    return [F.col("created_at").asc_nulls_last(), F.col("ticket_id").asc_nulls_last(),
+            F.col("updated_at").asc_nulls_last()]
 
 # Newest first: created_at descending, then ticket_id, then updated_at descending with nulls last.
-NEWEST_ORDER = [
-    F.col("created_at").desc(),
-    F.col("ticket_id").asc(),
-    F.col("updated_at").desc_nulls_last(),
-]
+def newest_order() -> list[Column]:
+    return [F.col("created_at").desc(), F.col("ticket_id").asc(), F.col("updated_at").desc_nulls_last()]
 
 
 def latest_n(df: DataFrame, n: int = 10_000) -> DataFrame:
@@ -36,9 +31,9 @@ def latest_n(df: DataFrame, n: int = 10_000) -> DataFrame:
     if isinstance(n, bool) or not isinstance(n, int) or n <= 0:
         raise ValueError(f"n must be a positive integer, got {n!r}")
     require_columns(df, ["created_at"])
-    top = df.where(F.col("created_at").isNotNull()).orderBy(*NEWEST_ORDER).limit(n)
+    top = df.where(F.col("created_at").isNotNull()).orderBy(*newest_order()).limit(n)
     # At most n rows reach this window; a single group is what a top-N is.
-    w = Window.partitionBy(F.lit(0)).orderBy(*NEWEST_ORDER)
+    w = Window.partitionBy(F.lit(0)).orderBy(*newest_order())
     return top.withColumn("position", F.row_number().over(w).cast("int"))
 
 
@@ -77,7 +72,7 @@ def chronological_split(df: DataFrame, train: float = 0.7, validation: float = 0
     Fewer than 3 rows is an error.
     """
     require_columns(df, ["created_at"])
-    order = order or CREATION_ORDER
+    order = order or creation_order()
     pos = with_global_position(df, order, partitions)
     n = F.col("_total").cast("double")
     train_end = F.least(F.greatest(F.floor(n * F.lit(train)), F.lit(1)), F.col("_total") - 2)

@@ -125,7 +125,8 @@ def tfidf_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     vocab = TF.fit_vocabulary(t.tickets.select(combined().alias("text")))
-    return (t.tickets.select(*KEY, F.explode(TF.weights(combined(), vocab)).alias("w"))
+    docs = TF.with_weights(t.tickets.select(*KEY, combined().alias("text")), "text", vocab, "w")
+    return (docs.select(*KEY, F.explode_outer("w").alias("w")).where(F.col("w").isNotNull())
             .select(*KEY, "w.term", F.col("w.index").cast("int").alias("index"), "w.weight"))
 
 
