@@ -50,6 +50,7 @@ def summarize(
     measure_cols: list[str],
     exact: bool = True,
     accuracy: int | None = None,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Volume, and per measure: mean, p50, p75, p90 and values used, per group.
 
@@ -75,7 +76,7 @@ def summarize(
         out = base
         for m in measure_cols:
             q = exact_quantiles(rows, keys, m, QUANTILES, [f"{m}_{n}" for n in QUANTILE_NAMES],
-                                accuracy or DEFAULT_ACCURACY).drop("n")
+                                accuracy or DEFAULT_ACCURACY, max_groups).drop("n")
             out = out.join(q, keys, "left")
     figures = [f"{m}_{s}" for m in measure_cols for s in ["avg", *QUANTILE_NAMES]]
     return out.select(
@@ -94,7 +95,8 @@ def analysis(df: DataFrame, exact: bool = True, sentiments: list[str] | None = N
     """
     sentiments = SENTIMENTS if sentiments is None else sentiments
     rows = measures(df).select(_segments(sentiments).alias("segment"), *MEASURES)
-    return summarize(rows, ["segment"], MEASURES, exact=exact, accuracy=accuracy)
+    # Segments are the fixed sentiments plus the overall one: a proven bound.
+    return summarize(rows, ["segment"], MEASURES, exact=exact, accuracy=accuracy, max_groups=len(sentiments) + 1)
 
 
 def ticket_analysis(df: DataFrame, exact: bool = True) -> DataFrame:
@@ -106,7 +108,7 @@ def ticket_analysis(df: DataFrame, exact: bool = True) -> DataFrame:
 def measure_summary(df: DataFrame, measure: str, exact: bool = True) -> DataFrame:
     """One row over all rows: avg, p50, p75, p90 and rows_aggregated of one measure."""
     rows = measures(df).select(F.lit(ALL_SEGMENT).alias("segment"), measure)
-    s = summarize(rows, ["segment"], [measure], exact=exact)
+    s = summarize(rows, ["segment"], [measure], exact=exact, max_groups=1)
     return s.select(*[F.col(f"{measure}_{x}").alias(x) for x in ["avg", *QUANTILE_NAMES]],
                     F.col(f"{measure}_rows").alias("rows_aggregated"))
 
@@ -117,7 +119,8 @@ def measure_by_sentiment(df: DataFrame, measure: str, exact: bool = True,
     sentiments = SENTIMENTS if sentiments is None else sentiments
     rows = measures(df).where(F.col("customer_sentiment").isin(sentiments)).select(
         F.col("customer_sentiment"), measure)
-    s = summarize(rows, ["customer_sentiment"], [measure], exact=exact, accuracy=accuracy)
+    s = summarize(rows, ["customer_sentiment"], [measure], exact=exact, accuracy=accuracy,
+                  max_groups=len(sentiments))
     return s.select("customer_sentiment", "volume",
                     *[F.col(f"{measure}_{x}").alias(x) for x in ["avg", *QUANTILE_NAMES]])
 

@@ -33,10 +33,14 @@ def exact_quantiles(
     probs: list[float],
     names: list[str],
     accuracy: int = DEFAULT_ACCURACY,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-null values) and one column per probability.
 
-    Groups without values do not appear; callers fill their figures.
+    Groups without values do not appear; callers fill their figures. A caller
+    that knows the number of groups is bounded passes ``max_groups``: the
+    per-group fences (one row per group) are then broadcast, so the value
+    rows keep their scan partitioning and are never gathered by group.
     """
     if len(probs) != len(names):
         raise ValueError("one name per probability")
@@ -61,6 +65,8 @@ def exact_quantiles(
 
     # Each value, per probability: below the bracket (collapsed to a null
     # value), inside it (kept), or above it (dropped).
+    if max_groups is not None:
+        stats = F.broadcast(stats)
     tagged = vals.join(stats, keys)
     per_q = F.explode(F.array(*[
         F.struct(

@@ -15,6 +15,7 @@ from casebook.operators import ordering as O
 from casebook.operators import tfidf as TF
 from casebook.operators.quality import checked_lookup, clean_dataset
 from casebook.plans.common import Tables
+from casebook.session import spread
 
 KEY = ["ticket_id", "updated_at"]
 
@@ -125,7 +126,7 @@ def tfidf_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     vocab = TF.fit_vocabulary(t.tickets.select(combined().alias("text")))
-    docs = TF.with_weights(t.tickets.select(*KEY, combined().alias("text")), "text", vocab, "w")
+    docs = TF.with_weights(spread(t.tickets.select(*KEY, combined().alias("text"))), "text", vocab, "w")
     return (docs.select(*KEY, F.explode_outer("w").alias("w")).where(F.col("w").isNotNull())
             .select(*KEY, "w.term", F.col("w.index").cast("int").alias("index"), "w.weight"))
 

@@ -142,3 +142,18 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, folder: str | None = N
     return metrics.unionByName(t.spark.createDataFrame(quality_rows, "metric string, value string"))
 
 
+
+
+def quality_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw batch file: lines received, lines invalid, and invalid lines by first failed rule.
+
+    Points at the upstream export that breaks the contract; one partial
+    aggregate per file, so a file holding most lines costs one row per task.
+    """
+    t = Tables(spark, tables_dir)
+    judged = R.judge_lines(t("ticket_json"), t.domains)
+    return judged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("reason").alias("invalid"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in R.REASONS],
+    )

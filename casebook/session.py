@@ -59,3 +59,16 @@ def workspace(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; nothing else writes there."""
     return f"{workspace(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """Spread rows over at least as many partitions as the cluster has cores.
+
+    For CPU-heavy row work (tokenising, n-grams) on inputs stored in few large
+    blocks; inputs that already have enough partitions are left as they are,
+    so large tables pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
