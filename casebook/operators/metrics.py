@@ -73,11 +73,10 @@ def summarize(
             )
         ])
     else:
-        out = base
-        for m in measure_cols:
-            q = exact_quantiles(rows, keys, m, QUANTILES, [f"{m}_{n}" for n in QUANTILE_NAMES],
-                                accuracy or DEFAULT_ACCURACY, max_groups).drop("n")
-            out = out.join(q, keys, "left")
+        q = exact_quantiles(rows, keys, measure_cols, QUANTILES, QUANTILE_NAMES,
+                            accuracy or DEFAULT_ACCURACY, max_groups)
+        q = q.drop(*[f"{m}_n" for m in measure_cols])
+        out = base.join(F.broadcast(q) if max_groups is not None else q, keys, "left")
     figures = [f"{m}_{s}" for m in measure_cols for s in ["avg", *QUANTILE_NAMES]]
     return out.select(
         *keys, F.col("volume").cast("bigint").alias("volume"),

@@ -19,12 +19,12 @@ def test_exact_quantiles_bracketed_and_skewed(spark):
     df = spark.createDataFrame(hot + cold + tiny + [("hot", None)], "k string, v double")
     probs = [0.5, 0.75, 0.9]
     # A small accuracy forces the bracketed path on the hot key.
-    got = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", probs, ["p50", "p75", "p90"], accuracy=200).collect()}
+    got = {r["k"]: r for r in exact_quantiles(df, ["k"], ["v"], probs, ["p50", "p75", "p90"], accuracy=200).collect()}
     for key, rows in [("hot", hot), ("cold", cold), ("tiny", tiny)]:
         vals = np.array([v for _, v in rows])
         for q, name in zip(probs, ["p50", "p75", "p90"]):
-            assert math.isclose(got[key][name], float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-9)
-        assert got[key]["n"] == len(vals)
+            assert math.isclose(got[key][f"v_{name}"], float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-9)
+        assert got[key]["v_n"] == len(vals)
 
 
 def test_global_position_matches_sort(spark):
