@@ -12,8 +12,9 @@ import datetime as dt
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import OneVsRestModel
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import OneVsRestModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,10 @@ def prepare(t: Tables, target: str = "category", handle_unknown: bool = True) ->
     checkpoint_root(t.spark)
     frame = training_frame(t.tickets, t.domains)
     features = fit_features(frame.where(F.col("split") == "train"), target, handle_unknown)
+    # Checkpointed to the shared folder (survives a lost executor), then kept in
+    # memory for the iterative fits; the frame is bounded by the online slice.
     vectors = assemble_vectors(frame, features, keep=["position", "split", target]).checkpoint(eager=True)
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     return Prepared(t.spark, target, features, vectors)
 
 
