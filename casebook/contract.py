@@ -164,3 +164,22 @@ def require_columns(df: DataFrame, needed: list[str]) -> None:
     absent = missing_columns(df, needed)
     if absent:
         raise ValueError(f"missing required columns: {', '.join(absent)}")
+
+
+ROLES: dict[str, list[str]] = {
+    "text": TEXT_FEATURES,
+    "text_list": TEXT_LIST_FEATURES,
+    "categorical": CATEGORICAL_FEATURES,
+    "boolean": BOOLEAN_FEATURES,
+    "numeric": NUMERIC_FEATURES,
+    "target": TARGETS,
+}
+
+
+def select_by_role(df: DataFrame, role: str, feature_cols: list[str] | None = None) -> DataFrame:
+    """Project one role group of columns, optionally narrowed to ``feature_cols``."""
+    if role not in ROLES:
+        raise ValueError(f"unknown role {role!r}; roles are {', '.join(ROLES)}")
+    cols = [c for c in ROLES[role] if feature_cols is None or c in feature_cols]
+    require_columns(df, cols)
+    return df.select(*cols)

@@ -236,3 +236,8 @@ def first_failures(flagged: DataFrame, flag: str, order: list[Column], k: int, c
         F.col("flagged_count"),
         (F.col("flagged_count") == 0).alias("passed"),
     )
+
+
+def filter_category(df: DataFrame, category: str) -> DataFrame:
+    """Rows of one category, by exact match."""
+    return df.where(F.col("category") == F.lit(category))

@@ -106,3 +106,40 @@ def test_upsert_newest_wins_and_is_idempotent(spark):
     twice = D.upsert(once, docs)
     want = {("k1", "new1"), ("k2", "new2"), ("k9", "old9")}
     assert {tuple(r) for r in once.collect()} == want == {tuple(r) for r in twice.collect()}
+
+
+def test_violations_exactly_for_flagged_rows(spark, data_root):
+    from casebook.contract import load_domains
+    from casebook.operators import quality as Q
+
+    base = f"{data_root}/sf0.001"
+    domains = load_domains(spark.read.parquet(f"{base}/field_domains.parquet"))
+    df = spark.read.parquet(f"{base}/ticket_records.parquet").withColumn("rid", F.monotonically_increasing_id())
+    flagged = {r[0] for r in df.where(Q.schema_flag(df, domains)).select("rid").collect()}
+    reported = {r[0] for r in Q.schema_violations(df, domains, keep=("rid",)).select("rid").collect()}
+    assert flagged == reported
+    rules = {r[0] for r in Q.schema_violations(df, domains).select("rule").distinct().collect()}
+    assert rules <= {"required", "enum", "range", "item"}
+
+
+def test_clean_plus_flagged_is_everything(spark, data_root):
+    from casebook.contract import load_domains
+    from casebook.operators import quality as Q
+
+    base = f"{data_root}/odd"
+    domains = load_domains(spark.read.parquet(f"{base}/field_domains.parquet"))
+    df = spark.read.parquet(f"{base}/ticket_records.parquet")
+    flagged = Q.with_flags(df, domains)
+    c = Q.quality_counts(flagged).first()
+    assert c["clean_rows"] + flagged.where(Q.any_flag()).count() == c["rows_evaluated"] == df.count()
+    assert Q.clean_dataset(df, domains).count() == c["clean_rows"]
+
+
+def test_missing_column_is_named(spark):
+    import pytest
+
+    from casebook.operators.metrics import project_required
+
+    df = spark.createDataFrame([(1,)], "created_at int")
+    with pytest.raises(ValueError, match="resolved_at, satisfaction_score, customer_sentiment"):
+        project_required(df)
