@@ -22,16 +22,38 @@ def newest_order() -> list[Column]:
     return [F.col("created_at").desc(), F.col("ticket_id").asc(), F.col("updated_at").desc_nulls_last()]
 
 
+def newest_cutoff(df: DataFrame, n: int, unit: str = "minute"):
+    """Epoch microseconds at or below the ``n``-th newest creation time, or None when all rows are needed.
+
+    Rows are counted per ``unit`` bucket (a table that grows with the time
+    span, not with the row count); the newest bucket at which the running
+    count reaches ``n`` is the cut-off. Filtering on it is pushed to the
+    Parquet scan, so only the newest row groups are read for the top-N.
+    """
+    buckets = (df.where(F.col("created_at").isNotNull())
+               .groupBy(F.date_trunc(unit, "created_at").alias("b")).agg(F.count(F.lit(1)).alias("c")))
+    running = Window.partitionBy(F.lit(0)).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, 0)
+    row = (buckets.withColumn("cum", F.sum("c").over(running)).where(F.col("cum") >= n)
+           .agg(F.max(F.unix_micros("b"))).first())
+    return row[0] if row else None
+
+
 def latest_n(df: DataFrame, n: int = 10_000) -> DataFrame:
     """The newest ``n`` rows with non-null ``created_at``, with ``position`` 1..n.
 
-    A top-N: each task keeps its own best ``n`` rows and one task merges
-    them, so the sort never sees more than ``n`` rows per partition.
+    A cut-off time first narrows the input to about ``n`` rows (see
+    ``newest_cutoff``); the top-N then merges per-task heaps of at most
+    ``n`` rows each.
     """
     if isinstance(n, bool) or not isinstance(n, int) or n <= 0:
         raise ValueError(f"n must be a positive integer, got {n!r}")
     require_columns(df, ["created_at"])
-    top = df.where(F.col("created_at").isNotNull()).orderBy(*newest_order()).limit(n)
+    recent = df.where(F.col("created_at").isNotNull())
+    cut = newest_cutoff(df, n)
+    if cut is not None:
+        # A folded literal, so the comparison reaches the Parquet scan as a pushed filter.
+        recent = recent.where(F.col("created_at") >= F.timestamp_micros(F.lit(cut)))
+    top = recent.orderBy(*newest_order()).limit(n)
     # At most n rows reach this window; a single group is what a top-N is.
     w = Window.partitionBy(F.lit(0)).orderBy(*newest_order())
     return top.withColumn("position", F.row_number().over(w).cast("int"))

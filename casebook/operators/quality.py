@@ -95,15 +95,21 @@ def schema_rules(columns: list[str], domains: dict[str, list[str]]) -> list[tupl
     return out
 
 
-def schema_flag(df: DataFrame, domains: dict[str, list[str]]) -> Column:
-    """True when a row breaks the contract (see ``schema_rules``)."""
-    return _any([rule.isNotNull() for _, rule in schema_rules(df.columns, domains)])
+def schema_flag(df: DataFrame, domains: dict[str, list[str]], columns: list[str] | None = None) -> Column:
+    """True when a row breaks the contract (see ``schema_rules``).
+
+    ``columns`` is the table's column set (default: all of ``df``), so that
+    helper columns added for bookkeeping do not count as extra fields.
+    """
+    return _any([rule.isNotNull() for _, rule in schema_rules(columns or df.columns, domains)])
 
 
-def schema_violations(df: DataFrame, domains: dict[str, list[str]], keep=("ticket_id", "updated_at")) -> DataFrame:
+def schema_violations(df: DataFrame, domains: dict[str, list[str]], keep=("ticket_id", "updated_at"),
+                      columns: list[str] | None = None) -> DataFrame:
     """One row per broken field of each failing row: ``keep`` columns, field, rule."""
+    rules = schema_rules(columns or df.columns, domains)
     found = F.filter(
-        F.array(*[F.struct(F.lit(f).alias("field"), rule.alias("rule")) for f, rule in schema_rules(df.columns, domains)]),
+        F.array(*[F.struct(F.lit(f).alias("field"), rule.alias("rule")) for f, rule in rules]),
         lambda s: s["rule"].isNotNull(),
     )
     return (df.select(*[F.col(k) for k in keep if k in df.columns], F.explode(found).alias("v"))

@@ -114,11 +114,12 @@ def test_violations_exactly_for_flagged_rows(spark, data_root):
 
     base = f"{data_root}/sf0.001"
     domains = load_domains(spark.read.parquet(f"{base}/field_domains.parquet"))
-    df = spark.read.parquet(f"{base}/ticket_records.parquet").withColumn("rid", F.monotonically_increasing_id())
-    flagged = {r[0] for r in df.where(Q.schema_flag(df, domains)).select("rid").collect()}
-    reported = {r[0] for r in Q.schema_violations(df, domains, keep=("rid",)).select("rid").collect()}
+    table = spark.read.parquet(f"{base}/ticket_records.parquet")
+    df = table.withColumn("rid", F.monotonically_increasing_id())
+    flagged = {r[0] for r in df.where(Q.schema_flag(df, domains, table.columns)).select("rid").collect()}
+    reported = {r[0] for r in Q.schema_violations(df, domains, ("rid",), table.columns).select("rid").collect()}
     assert flagged == reported
-    rules = {r[0] for r in Q.schema_violations(df, domains).select("rule").distinct().collect()}
+    rules = {r[0] for r in Q.schema_violations(table, domains).select("rule").distinct().collect()}
     assert rules <= {"required", "enum", "range", "item"}
 
 
