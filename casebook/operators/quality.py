@@ -30,9 +30,17 @@ MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
 
 
 def _any(exprs: list[Column]) -> Column:
+    """True when any expression is true; never null.
+
+    Long lists go through an array, whose elements code generation can split
+    into separate methods; one long OR chain would exceed the method size
+    limit and push the whole stage out of generated code.
+    """
     if not exprs:
         return F.lit(False)
-    return F.coalesce(reduce(lambda a, b: a | b, exprs), F.lit(False))
+    if len(exprs) <= 8:
+        return F.coalesce(reduce(lambda a, b: a | b, exprs), F.lit(False))
+    return F.array_contains(F.array(*[F.coalesce(e, F.lit(False)) for e in exprs]), True)
 
 
 def _range_bad(field: str) -> Column | None:

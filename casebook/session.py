@@ -16,11 +16,17 @@ def configure(spark: SparkSession) -> SparkSession:
     Ticket times are UTC instants and all text renderings are UTC, so the
     session time zone is fixed to UTC. Adaptive execution re-plans joins and
     coalesces shuffle partitions at run time, and splits skewed join partitions.
+    Whole-stage code generation is kept on for full-width ticket rows.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # The ticket contract has 60 fields (six of them lists); the default limit
+    # of 100 fields, nested ones included, switches whole-stage code generation
+    # off for every projection over the full row, which is ~20x slower here.
+    if int(spark.conf.get("spark.sql.codegen.maxFields", "100")) < 400:
+        spark.conf.set("spark.sql.codegen.maxFields", "400")
     return spark
 
 
