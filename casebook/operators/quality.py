@@ -29,7 +29,7 @@ FLAG_COLUMNS = ["invalid_schema", "invalid_timing", "missing_row", "invalid_busi
 MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
 
 
-def _any(exprs: list[Column]) -> Column:
+def any_true(exprs: list[Column]) -> Column:
     """True when any expression is true; never null.
 
     Long lists go through an array, whose elements code generation can split
@@ -109,7 +109,7 @@ def schema_flag(df: DataFrame, domains: dict[str, list[str]], columns: list[str]
     ``columns`` is the table's column set (default: all of ``df``), so that
     helper columns added for bookkeeping do not count as extra fields.
     """
-    return _any([rule.isNotNull() for _, rule in schema_rules(columns or df.columns, domains)])
+    return any_true([rule.isNotNull() for _, rule in schema_rules(columns or df.columns, domains)])
 
 
 def schema_violations(df: DataFrame, domains: dict[str, list[str]], keep=("ticket_id", "updated_at"),
@@ -130,7 +130,7 @@ def timing_flag() -> Column:
     Equal times pass; a comparison with a null is false.
     """
     created, updated, resolved = F.col("created_at"), F.col("updated_at"), F.col("resolved_at")
-    return _any([resolved < created, updated < created, resolved < updated])
+    return any_true([resolved < created, updated < created, resolved < updated])
 
 
 def missing_flag(df: DataFrame, required_only: bool = False) -> Column:
@@ -145,7 +145,7 @@ def missing_flag(df: DataFrame, required_only: bool = False) -> Column:
     exprs = [F.col(c).isNull() for c in cols]
     if "resolution_time_hours" in cols:
         exprs.append(F.isnan(F.col("resolution_time_hours")))
-    return _any(exprs)
+    return any_true(exprs)
 
 
 def business_flag(rules: dict[str, Column] | None = None) -> Column:
@@ -155,7 +155,7 @@ def business_flag(rules: dict[str, Column] | None = None) -> Column:
     """
     if not rules:
         return F.lit(False)
-    return _any([F.coalesce(r, F.lit(False)) for r in rules.values()])
+    return any_true([F.coalesce(r, F.lit(False)) for r in rules.values()])
 
 
 def checked_lookup(lookup: DataFrame, name: str, limit: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
@@ -204,7 +204,7 @@ def with_flags(
 
 
 def any_flag() -> Column:
-    return _any([F.col(c) for c in FLAG_COLUMNS])
+    return any_true([F.col(c) for c in FLAG_COLUMNS])
 
 
 def clean_rows(flagged: DataFrame, keep_columns: list[str]) -> DataFrame:
