@@ -72,8 +72,10 @@ def spread(df):
 
     For CPU-heavy row work (tokenising, n-grams) on inputs stored in few large
     blocks; inputs that already have enough partitions are left as they are,
-    so large tables pay no extra shuffle.
+    so large tables pay no extra shuffle. Streams are left as they are.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
