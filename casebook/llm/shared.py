@@ -23,21 +23,19 @@ def saved(df: DataFrame) -> DataFrame:
 
 def running_total(df: DataFrame, keys: list[str], order: list[Column], value: Column, rows: int, name: str = "before",
                   per_bucket: int = 20_000) -> DataFrame:
-    """Add the sum of ``value`` over the rows that come before a row within its keys.
+    """Add the sum of ``value`` over the rows that come before a row within its keys, which are not null.
 
     ``order`` starts with a column that is spread evenly over the long integers, such as a hash;
     its ranges cut each key into buckets of about ``per_bucket`` rows, so that one key with most
     rows is summed by many tasks. ``rows`` is the number of rows in the table.
     """
-    buckets = max(1, rows // per_bucket)
-    width = (1 << 64) // buckets + 1
-    spread = F.floor((order[0].cast("decimal(20,0)") + F.lit(1 << 63).cast("decimal(20,0)")) / F.lit(width).cast("decimal(20,0)")).cast("long")
+    bits = (rows // per_bucket).bit_length()
+    spread = F.shiftright(order[0], 64 - bits) if bits else F.lit(0).cast("long")
     df = df.withColumn("_bucket", spread).withColumn("_value", value.cast("long"))
     sums = df.groupBy(*keys, "_bucket").agg(F.sum("_value").alias("_sum"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("_offset", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
-    same = [df[k].eqNullSafe(sums[k]) for k in [*keys, "_bucket"]]
-    joined = df.join(sums, same).select(*[df[c] for c in df.columns], sums["_offset"])
+    joined = df.join(sums, [*keys, "_bucket"])
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     total = F.col("_offset") + F.coalesce(F.sum("_value").over(inside), F.lit(0))
     return joined.withColumn(name, total).drop("_bucket", "_value", "_offset")
