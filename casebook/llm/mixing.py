@@ -94,6 +94,17 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), tota
     return taken.select(*keys, "taken").unionByName(named.where("size = 0").select(*keys, F.lit(0).cast("long").alias("taken")))
 
 
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The documents as often as the mix takes them, to the nearest whole time: never, once or twice.
+
+    Documents without words weigh nothing and stay.
+    """
+    times = mix_sources(documents).groupBy("doc_id").agg(F.coalesce(F.round(F.sum("taken") / F.when(F.sum("size") > 0, F.sum("size"))), F.lit(1)).cast("int").alias("times"))
+    same = documents["doc_id"].eqNullSafe(times["doc_id"])
+    taken = documents.join(times, same).where("times > 0").select(*[documents[c] for c in documents.columns], "times")
+    return taken.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*documents.columns)
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Words taken of each document in a mix of 150% of the corpus, by source weights 5, 2 and 1."""
     return mix_sources(read_table(spark, tables, "documents")).drop("source")

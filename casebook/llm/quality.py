@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm.shared import saved
-from casebook.llm.statistics import measured
+from casebook.llm import textarrays as ta
+from casebook.llm.statistics import NAMES, measure
 from casebook.sources.tables import read_table
 
 #: Labelled documents that the classifier is fitted on at most, drawn by a hash of their id.
@@ -52,14 +52,30 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
 
 
-def scorer(model: Discriminant):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = batch.column(1).flatten().to_numpy(zero_copy_only=False)
-            x = x.reshape(batch.num_rows, len(model.middle))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(x))], names=["doc_id", "score"])
+def statistics(column: pa.Array) -> np.ndarray:
+    """Statistics of whole texts, one row each."""
+    return np.concatenate([measure(some, at) for _, _, some, at in ta.pieces(*ta.flat(column))] or [np.zeros((0, len(NAMES)))])
+
+
+def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(label, text) to (label, statistics)."""
+    for batch in batches:
+        x = statistics(batch.column(1))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, len(NAMES), dtype=np.int32)), pa.array(x.ravel()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["label", "statistics"])
+
 
-    return run
+def fit_quality(documents: DataFrame, labels: DataFrame) -> Discriminant | None:
+    """Learn from labelled documents; ``labels`` has doc_id and label. None without usable ones."""
+    known = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+    known = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED))
+    sample = documents.join(known, "doc_id").select("label", "text").mapInArrow(sampled, "label int, statistics array<double>").toArrow()
+    if not sample.num_rows:
+        return None
+    x = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in sample["statistics"].chunks]).reshape(-1, len(NAMES))
+    y = sample["label"].to_numpy()
+    order = np.lexsort((*x.T, y))  # the same sums whatever order the rows come in
+    return Discriminant.fit(x[order], y[order])
 
 
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -70,14 +86,29 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     score is 0.5.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = saved(texts.mapInArrow(measured, "doc_id long, statistics array<double>"))
-    known = labels.where("label in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
-    sample = rows.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED).select("statistics", "label").toArrow()
-    if not sample.num_rows:
-        return rows.select("doc_id", F.lit(0.5).alias("score"))
-    y = sample["label"].to_numpy()
-    x = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in sample["statistics"].chunks]).reshape(len(y), -1)
-    return rows.mapInArrow(scorer(Discriminant.fit(x, y)), "doc_id long, score double")
+    model = fit_quality(texts, labels)
+    if model is None:
+        return texts.select("doc_id", F.lit(0.5).alias("score"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(statistics(batch.column(1))))], names=["doc_id", "score"])
+
+    return texts.mapInArrow(run, "doc_id long, score double")
+
+
+def good_documents(documents: DataFrame, labels: DataFrame, least: float = KEEP_FROM) -> DataFrame:
+    """The documents whose score is ``least`` or more, unchanged; all of them without usable labels."""
+    model = fit_quality(documents, labels)
+    if model is None:
+        return documents
+    at = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(statistics(batch.column(at))) >= least))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def fold(of: int) -> Column:

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 
 from casebook.llm import textarrays as ta
 
@@ -58,12 +55,3 @@ def measure(buf: np.ndarray, off: np.ndarray) -> np.ndarray:
     ]
     return np.stack(cols, 1)
 
-
-def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to (doc_id, statistics)."""
-    for batch in batches:
-        buf, off = ta.flat(batch.column(1))
-        for i, j, some, at in ta.pieces(buf, off):
-            x = measure(some, at)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)), pa.array(x.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), lists], names=["doc_id", "statistics"])
