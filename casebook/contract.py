@@ -1,6 +1,6 @@
 """The ticket contract: the 60 fields, their Spark types, roles and rules.
 
-Everything that validates, encodes or serialises tickets reads its column
+Everything that validates, encodes or serialises requests reads its column
 lists from here, so the contract is declared once.
 """
 

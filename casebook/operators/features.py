@@ -24,13 +24,13 @@ from casebook.operators.quality import clean_dataset
 ONLINE_ROWS = 10_000
 
 
-def training_frame(tickets: DataFrame, domains: dict[str, list[str]], n: int = ONLINE_ROWS,
+def training_frame(requests: DataFrame, domains: dict[str, list[str]], n: int = ONLINE_ROWS,
                    partitions: int | None = None) -> DataFrame:
     """The newest ``n`` clean rows (required fields only), cut 70/15/15 in creation order.
 
     Adds ``position`` (0-based, creation order) and ``split``.
     """
-    clean = clean_dataset(tickets, domains, required_only=True)
+    clean = clean_dataset(requests, domains, required_only=True)
     online = latest_n(clean, n).drop("position")
     return chronological_split(online, partitions=partitions)
 

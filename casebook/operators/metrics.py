@@ -85,6 +85,13 @@ def summarize(
     )
 
 
+def with_overall(summary: DataFrame) -> DataFrame:
+    """Give an empty table its overall row too, with all figures 0."""
+    overall = summary.sparkSession.range(1).select(F.lit(ALL_SEGMENT).alias("segment"))
+    figures = [F.coalesce(F.col(c), F.lit(0).cast(kind)).alias(c) for c, kind in summary.dtypes if c != "segment"]
+    return summary.join(overall, "segment", "full_outer").select("segment", *figures)
+
+
 def analysis(df: DataFrame, exact: bool = True, sentiments: list[str] | None = None,
              accuracy: int | None = None) -> DataFrame:
     """Segment ``__all__`` over every row plus one segment per known sentiment present.
@@ -95,7 +102,7 @@ def analysis(df: DataFrame, exact: bool = True, sentiments: list[str] | None = N
     sentiments = SENTIMENTS if sentiments is None else sentiments
     rows = measures(df).select(_segments(sentiments).alias("segment"), *MEASURES)
     # Segments are the fixed sentiments plus the overall one: a proven bound.
-    return summarize(rows, ["segment"], MEASURES, exact=exact, accuracy=accuracy, max_groups=len(sentiments) + 1)
+    return with_overall(summarize(rows, ["segment"], MEASURES, exact=exact, accuracy=accuracy, max_groups=len(sentiments) + 1))
 
 
 def ticket_analysis(df: DataFrame, exact: bool = True) -> DataFrame:
@@ -107,7 +114,7 @@ def ticket_analysis(df: DataFrame, exact: bool = True) -> DataFrame:
 def measure_summary(df: DataFrame, measure: str, exact: bool = True) -> DataFrame:
     """One row over all rows: avg, p50, p75, p90 and rows_aggregated of one measure."""
     rows = measures(df).select(F.lit(ALL_SEGMENT).alias("segment"), measure)
-    s = summarize(rows, ["segment"], [measure], exact=exact, max_groups=1)
+    s = with_overall(summarize(rows, ["segment"], [measure], exact=exact, max_groups=1))
     return s.select(*[F.col(f"{measure}_{x}").alias(x) for x in ["avg", *QUANTILE_NAMES]],
                     F.col(f"{measure}_rows").alias("rows_aggregated"))
 

@@ -96,11 +96,13 @@ def chronological_split(df: DataFrame, train: float = 0.7, validation: float = 0
     require_columns(df, ["created_at"])
     order = order or creation_order()
     pos = with_global_position(df, order, partitions)
+    first = pos.select("_total").first()
+    if not first or first[0] < 3:
+        raise ValueError("a split needs at least 3 rows")
     n = F.col("_total").cast("double")
     train_end = F.least(F.greatest(F.floor(n * F.lit(train)), F.lit(1)), F.col("_total") - 2)
     val_end = F.least(F.greatest(F.floor(n * F.lit(train + validation)), train_end + 1), F.col("_total") - 1)
-    split = (F.when(F.col("_total") < 3, F.raise_error(F.lit("a split needs at least 3 rows")).cast("string"))
-             .when(F.col("position") < train_end, F.lit("train"))
+    split = (F.when(F.col("position") < train_end, F.lit("train"))
              .when(F.col("position") < val_end, F.lit("validation"))
              .otherwise(F.lit("test")))
     return pos.withColumn("split", split).drop("_total")

@@ -217,7 +217,7 @@ def clean_dataset(df: DataFrame, domains: dict[str, list[str]], required_only: b
     """The cleaned table: rows passing the schema, timing, missing and business checks.
 
     ``required_only`` ignores nulls in the two optional fields for the
-    missing-value check, which keeps valid open or unescalated tickets.
+    missing-value check, which keeps valid open or unescalated requests.
     """
     return clean_rows(with_flags(df, domains, business_rules, required_only), df.columns)
 

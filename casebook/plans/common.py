@@ -34,7 +34,7 @@ class Tables:
         return read_table(self.spark, self.base, name)
 
     @property
-    def tickets(self) -> DataFrame:
+    def requests(self) -> DataFrame:
         return self("ticket_records")
 
     @property

@@ -21,40 +21,40 @@ KEY = ["ticket_id", "updated_at"]
 
 
 def resolution_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).tickets.select(*KEY, res_seconds().alias("resolution_seconds"))
+    return Tables(spark, tables_dir).requests.select(*KEY, res_seconds().alias("resolution_seconds"))
 
 
 def format_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = Tables(spark, tables_dir).tickets
+    df = Tables(spark, tables_dir).requests
     return df.select(*KEY, *[iso(F.col(c)).alias(c.replace("_at", "_iso")) for c in TIMESTAMP_FIELDS])
 
 
 def row_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).tickets.select(*KEY, row_doc().alias("doc"))
+    return Tables(spark, tables_dir).requests.select(*KEY, row_doc().alias("doc"))
 
 
 def combine_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).tickets.select(*KEY, combined().alias("text"))
+    return Tables(spark, tables_dir).requests.select(*KEY, combined().alias("text"))
 
 
 def encode_bool(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight booleans as 0/1 over the cleaned table (required fields only)."""
     t = Tables(spark, tables_dir)
-    return clean_dataset(t.tickets, t.domains, required_only=True).select(*KEY, *E.encode_bool())
+    return clean_dataset(t.requests, t.domains, required_only=True).select(*KEY, *E.encode_bool())
 
 
 def latest_n(spark: SparkSession, tables_dir: str, n: int = FT.ONLINE_ROWS) -> DataFrame:
-    df = Tables(spark, tables_dir).tickets
+    df = Tables(spark, tables_dir).requests
     return O.latest_n(df, n).select("position", "ticket_id", "created_at", "updated_at")
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = Tables(spark, tables_dir).tickets
+    df = Tables(spark, tables_dir).requests.select("ticket_id", "created_at", "updated_at")
     return O.chronological_split(df).select("position", "ticket_id", "created_at", "updated_at", "split")
 
 
 def _training(t: Tables) -> DataFrame:
-    return FT.training_frame(t.tickets, t.domains)
+    return FT.training_frame(t.requests, t.domains)
 
 
 def sample_capped(spark: SparkSession, tables_dir: str, cap: int = 5_000, seed: int = 42) -> DataFrame:
@@ -71,7 +71,7 @@ def stratified_folds(spark: SparkSession, tables_dir: str, cap: int = 5_000, see
 
 
 def category_dictionary(spark: SparkSession, tables_dir: str, needs_unknown: bool = False) -> DataFrame:
-    return E.category_dictionary(Tables(spark, tables_dir).tickets, needs_unknown=needs_unknown).select(
+    return E.category_dictionary(Tables(spark, tables_dir).requests, needs_unknown=needs_unknown).select(
         "column", "value", "index", "num_classes")
 
 
@@ -86,8 +86,8 @@ def encode_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
     against the dictionary, whose size is checked first."""
     t = Tables(spark, tables_dir)
     cols = CATEGORICAL_FEATURES + ["category"]
-    dictionary = E.category_dictionary(t.tickets, cols).select("column", "value", "index")
-    long = _long_categoricals(t.tickets, cols)
+    dictionary = E.category_dictionary(t.requests, cols).select("column", "value", "index")
+    long = _long_categoricals(t.requests, cols)
     joined = long.join(checked_lookup(dictionary, "dictionary", E.MAX_DICTIONARY_ROWS), ["column", "value"], "left")
     return joined.select(*KEY, "column", "index")
 
@@ -95,18 +95,18 @@ def encode_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The set slot of each one-hot block per row; blocks in alphabetical column order."""
     t = Tables(spark, tables_dir)
-    dicts = E.collect_dictionaries(E.category_dictionary(t.tickets, CATEGORICAL_FEATURES))
+    dicts = E.collect_dictionaries(E.category_dictionary(t.requests, CATEGORICAL_FEATURES))
     blocks = E.one_hot_blocks(dicts)
     slots = [F.struct(F.lit(c).alias("column"),
                       (F.lit(off) + E.ordinal(c, dicts[c])).cast("int").alias("slot")) for c, off, _ in blocks]
-    return (t.tickets.select(*KEY, F.explode(F.array(*slots)).alias("s"))
+    return (t.requests.select(*KEY, F.explode(F.array(*slots)).alias("s"))
             .where(F.col("s.slot").isNotNull()).select(*KEY, "s.column", "s.slot"))
 
 
 def sanitize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation and test values checked against dictionaries fitted on the train part."""
     t = Tables(spark, tables_dir)
-    split = O.chronological_split(t.tickets)
+    split = O.chronological_split(t.requests.select(*KEY, "created_at", *CATEGORICAL_FEATURES))
     train = split.where(F.col("split") == "train")
     dicts = E.collect_dictionaries(E.category_dictionary(train, CATEGORICAL_FEATURES, needs_unknown=True))
     rest = split.where(F.col("split") != "train")
@@ -119,14 +119,14 @@ def sanitize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    docs = t.tickets.select(combined().alias("text"))
+    docs = t.requests.select(combined().alias("text"))
     return TF.fit_vocabulary(docs).to_frame(t.spark)
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    vocab = TF.fit_vocabulary(t.tickets.select(combined().alias("text")))
-    docs = TF.with_weights(spread(t.tickets.select(*KEY, combined().alias("text"))), "text", vocab, "w")
+    vocab = TF.fit_vocabulary(t.requests.select(combined().alias("text")))
+    docs = TF.with_weights(spread(t.requests.select(*KEY, combined().alias("text"))), "text", vocab, "w")
     return (docs.select(*KEY, F.explode_outer("w").alias("w")).where(F.col("w").isNotNull())
             .select(*KEY, "w.term", F.col("w.index").cast("int").alias("index"), "w.weight"))
 

@@ -20,7 +20,7 @@ from casebook.operators import docstore as D
 from casebook.operators import metrics as M
 from casebook.operators.ordering import latest_n
 from casebook.plans.analysis_jobs import run_analysis
-from casebook.plans.common import Tables, append_audit, new_run_folder, new_run_id
+from casebook.plans.common import Tables, append_audit, materialize, new_run_folder, new_run_id
 from casebook.plans.quality_jobs import REPORT_KEYS, run_quality_checks
 from casebook.session import workspace
 from casebook.sources import raw_json as R
@@ -46,6 +46,12 @@ def bronze_rows(raw: DataFrame) -> DataFrame:
     return R.typed_rows(raw)
 
 
+def publish_counts(store: DataFrame, docs: DataFrame) -> tuple[int, int]:
+    """How many documents the written store holds as published, and how many it does not."""
+    written = docs.join(store, ["doc_key", "doc"], "left_semi").count()
+    return written, docs.count() - written
+
+
 def ingest(spark: SparkSession, raw: DataFrame, store: DataFrame, folder: str,
            n: int = ONLINE_ROWS, offline_hook: Callable[[DataFrame], DataFrame] | None = None,
            run_id: str | None = None) -> dict:
@@ -59,13 +65,12 @@ def ingest(spark: SparkSession, raw: DataFrame, store: DataFrame, folder: str,
     bronze = _stage(spark, f"{folder}/bronze", lambda: bronze_rows(raw))
     offline = _stage(spark, f"{folder}/offline", lambda: hook(bronze))
     online = _stage(spark, f"{folder}/online", lambda: latest_n(offline, n).drop("position"))
-    docs = D.latest_documents(online)
+    docs = _stage(spark, f"{folder}/documents", lambda: D.latest_documents(online))
     published = _stage(spark, f"{folder}/store", lambda: D.upsert(store, docs))
-    counts = online.agg(F.countDistinct("ticket_id").alias("written")).first()
-    written = int(counts["written"]) if counts else 0
-    append_audit(spark, [("publish", "documents_written", written), ("publish", "documents_failed", 0)], run_id)
+    written, failed = publish_counts(published, docs)
+    append_audit(spark, [("publish", "documents_written", written), ("publish", "documents_failed", failed)], run_id)
     return {"bronze": f"{folder}/bronze", "offline": f"{folder}/offline", "online": f"{folder}/online",
-            "store": f"{folder}/store", "written": written, "failed": 0, "published": published}
+            "store": f"{folder}/store", "written": written, "failed": failed, "published": published}
 
 
 def check_schema_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,27 +91,38 @@ def parse_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw satisfaction scores (as JSON text) and their numeric value, null when they do not convert."""
     t = Tables(spark, tables_dir)
-    vals = R.field_values(t("ticket_json"), ["satisfaction_score"])
-    return vals.select("line_id", F.to_json(F.col("value")).alias("raw"), coerce_number(F.col("value")).alias("value"))
+    raw = t("ticket_json")
+    vals = R.field_values(raw, ["satisfaction_score"]).join(raw.select("line_id", "body"), "line_id")
+    # Numbers keep the digits they were written with; the parsed value would turn 4.0 into 4.
+    written = F.get_json_object("body", "$.satisfaction_score")
+    number = F.col("text").rlike(r"^-?[0-9]")
+    return vals.withColumn("text", F.to_json(F.col("value"))).select(
+        "line_id", F.when(number, written).otherwise(F.col("text")).alias("raw"), coerce_number(F.col("value")).alias("value"))
 
 
 def online_upsert(spark: SparkSession, tables_dir: str, n: int = ONLINE_ROWS) -> DataFrame:
     """Publish the newest-N slice of ticket_records into the store; return the store."""
     t = Tables(spark, tables_dir)
     folder = new_run_folder(t.spark, "publish")
-    slice_ = latest_n(t.tickets, n).drop("position")
-    store = D.upsert(t("online_docs"), D.latest_documents(slice_))
-    store.write.mode("overwrite").parquet(f"{folder}/store")
-    written = slice_.agg(F.countDistinct("ticket_id")).first()[0]
-    append_audit(t.spark, [("publish", "documents_written", written), ("publish", "documents_failed", 0)],
+    slice_ = latest_n(t.requests, n).drop("position")
+    docs = materialize(D.latest_documents(slice_), f"{folder}/documents")
+    store = materialize(D.upsert(t("online_docs"), docs), f"{folder}/store")
+    written, failed = publish_counts(store, docs)
+    append_audit(t.spark, [("publish", "documents_written", written), ("publish", "documents_failed", failed)],
                  new_run_id())
-    return t.spark.read.parquet(f"{folder}/store")
+    return store
 
 
-def _batch_folder(spark: SparkSession, tables_dir: str, raw: DataFrame) -> str:
-    """A stable folder per input batch, so a rerun resumes the same run."""
-    stats = raw.agg(F.count(F.lit(1)), F.min("line_id"), F.max("line_id")).first()
-    tag = hashlib.sha1(json.dumps([tables_dir.rstrip("/"), *[str(x) for x in stats]]).encode()).hexdigest()[:16]
+def _fingerprint(df: DataFrame) -> list[str]:
+    """Row count and order-free sums of two row hashes: equal for equal contents."""
+    sums = [F.sum(F.xxhash64(*df.columns, F.lit(seed)).cast("decimal(38,0)")) for seed in (0, 1)]
+    return [str(x) for x in df.agg(F.count(F.lit(1)), *sums).first()]
+
+
+def _batch_folder(spark: SparkSession, tables_dir: str, inputs: list[DataFrame]) -> str:
+    """A folder that the contents of all inputs decide, so only a rerun over the same ones resumes."""
+    parts = [tables_dir.rstrip("/"), *map(_fingerprint, inputs)]
+    tag = hashlib.sha256(json.dumps(parts).encode()).hexdigest()[:24]
     return f"{workspace(spark)}/daily/{tag}"
 
 
@@ -118,7 +134,7 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, folder: str | None = N
     """
     t = Tables(spark, tables_dir)
     raw = t("ticket_json")
-    folder = folder or _batch_folder(t.spark, tables_dir, raw)
+    folder = folder or _batch_folder(t.spark, tables_dir, [raw, t("online_docs"), t("field_domains")])
     run_id = new_run_id()
     layers = ingest(t.spark, raw, t("online_docs"), f"{folder}/ingest", run_id=run_id)
     offline = t.spark.read.parquet(layers["offline"])
@@ -143,7 +159,6 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, folder: str | None = N
 
 
 
-
 def quality_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw batch file: lines received, lines invalid, and invalid lines by first failed rule.
 

@@ -70,6 +70,10 @@ def run_quality_checks(
         out["timing_samples"] = [r.asDict() for r in flags_only.where("invalid_timing")
                                  .orderBy(*[F.col(c).asc_nulls_first() for c in TIMING_COLUMNS])
                                  .select(*TIMING_COLUMNS).limit(3).collect()]
+        found = [(check, rank, r["ticket_id"], json.dumps(r, default=str)) for check in ("schema", "timing")
+                 for rank, r in enumerate(out[f"{check}_samples"], 1)]
+        out["samples"] = f"{folder}/samples"
+        spark.createDataFrame(found, "check string, rank int, ticket_id string, row string").write.parquet(out["samples"])
     append_audit(spark, [
         ("load", "rows_loaded", counts["rows_evaluated"]),
         ("schema", "rows_flagged", counts["invalid_schema"]),
@@ -88,67 +92,69 @@ def _keyed(df: DataFrame, flag: Column, name: str) -> DataFrame:
 
 def check_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    df = t.tickets
+    df = t.requests
     return _keyed(df, Q.schema_flag(df, t.domains), "invalid_schema")
 
 
 def schema_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every violation; the first failing rows and their total are written as a report beside it."""
     t = Tables(spark, tables_dir)
-    return Q.schema_violations(t.tickets, t.domains)
+    schema_failure_report(spark, tables_dir).write.parquet(f"{new_run_folder(t.spark, 'violations')}/first_failures")
+    return Q.schema_violations(t.requests, t.domains)
 
 
 def schema_failure_report(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The first ``k`` failing rows by ticket_id with the total failing count."""
     t = Tables(spark, tables_dir)
-    df = t.tickets
+    df = t.requests
     flagged = df.select("ticket_id", "updated_at", Q.schema_flag(df, t.domains).alias("invalid_schema"))
     order = [F.col("ticket_id").asc_nulls_first(), F.col("updated_at").asc_nulls_first()]
     return Q.first_failures(flagged, "invalid_schema", order, k, ["ticket_id", "updated_at"])
 
 
 def check_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = Tables(spark, tables_dir).tickets
+    df = Tables(spark, tables_dir).requests
     return df.select(*TIMING_COLUMNS, Q.timing_flag().alias("invalid_timing"))
 
 
 def timing_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = Tables(spark, tables_dir).tickets
+    df = Tables(spark, tables_dir).requests
     flagged = df.select(*TIMING_COLUMNS, Q.timing_flag().alias("invalid_timing"))
     order = [F.col(c).asc_nulls_first() for c in TIMING_COLUMNS]
     return Q.first_failures(flagged, "invalid_timing", order, 3, TIMING_COLUMNS)
 
 
 def check_business(spark: SparkSession, tables_dir: str, rules: dict[str, Column] | None = None) -> DataFrame:
-    df = Tables(spark, tables_dir).tickets
+    df = Tables(spark, tables_dir).requests
     return _keyed(df, Q.business_flag(rules), "invalid_business")
 
 
 def check_category_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    df = t.tickets.select("ticket_id", "updated_at", "category", "subcategory")
+    df = t.requests.select("ticket_id", "updated_at", "category", "subcategory")
     return Q.with_hierarchy_flag(df, t("category_tree"))
 
 
 def check_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = Tables(spark, tables_dir).tickets
+    df = Tables(spark, tables_dir).requests
     return _keyed(df, Q.missing_flag(df), "missing_row")
 
 
 def check_missing_required(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = Tables(spark, tables_dir).tickets
+    df = Tables(spark, tables_dir).requests
     return _keyed(df, Q.missing_flag(df, required_only=True), "missing_row")
 
 
 def quality_report(spark: SparkSession, tables_dir: str, required_only_missing: bool = False) -> DataFrame:
     t = Tables(spark, tables_dir)
-    flagged = Q.with_flags(t.tickets, t.domains, required_only_missing=required_only_missing)
+    flagged = Q.with_flags(t.requests, t.domains, required_only_missing=required_only_missing)
     return Q.quality_counts(flagged).select("rows_evaluated", *REPORT_KEYS)
 
 
 def quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the checks over the offline table, store the cleaned table, return the counts."""
     t = Tables(spark, tables_dir)
-    res = run_quality_checks(t.spark, t.tickets, t.domains)
+    res = run_quality_checks(t.spark, t.requests, t.domains)
     c = res["counts"]
     cols = ["rows_evaluated", *REPORT_KEYS, "clean_rows"]
     return t.spark.createDataFrame([tuple(c[k] for k in cols)], ", ".join(f"{k} bigint" for k in cols))
@@ -157,7 +163,7 @@ def quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_quality_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quality report as one JSON file and return the written text."""
     t = Tables(spark, tables_dir)
-    res = run_quality_checks(t.spark, t.tickets, t.domains, samples=False)
+    res = run_quality_checks(t.spark, t.requests, t.domains, samples=False)
     return t.spark.read.text(res["report_json"]).select(F.col("value").alias("json"))
 
 
@@ -165,8 +171,8 @@ def audit_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the check and analyse jobs once and return the audit rows of that run."""
     t = Tables(spark, tables_dir)
     run_id = new_run_id()
-    run_quality_checks(t.spark, t.tickets, t.domains, run_id=run_id, samples=False)
-    run_analysis(t.spark, t.tickets, run_id=run_id)
+    run_quality_checks(t.spark, t.requests, t.domains, run_id=run_id, samples=False)
+    run_analysis(t.spark, t.requests, run_id=run_id)
     wanted = [("load", "rows_loaded"), ("schema", "rows_flagged"), ("timing", "rows_flagged"),
               ("missing", "rows_flagged"), ("business", "rows_flagged"), ("clean", "rows_written"),
               ("clean", "rows_removed"), ("res_time", "records_aggregated"),

@@ -47,7 +47,7 @@ class Prepared:
 def prepare(t: Tables, target: str = "category", handle_unknown: bool = True) -> Prepared:
     """Cut the training frame, fit encoders on its train part and assemble every row's vector."""
     checkpoint_root(t.spark)
-    frame = training_frame(t.tickets, t.domains)
+    frame = training_frame(t.requests, t.domains)
     features = fit_features(frame.where(F.col("split") == "train"), target, handle_unknown)
     # Checkpointed to the shared folder (survives a lost executor), then kept in
     # memory for the iterative fits; the frame is bounded by the online slice.

@@ -55,11 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession) -> str:
-    """Root folder for tables the jobs write (layers, reports, models, audit)."""
+    """Root folder for tables the jobs write (layers, reports, models, audit), the same in each session."""
     conf = spark.conf.get(WORKSPACE_CONF, None)
     if conf:
         return conf.rstrip("/")
-    return checkpoint_root(spark) + "/casebook"
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    # Not the checkpoint folder itself: Spark opens a new one below this in each session.
+    return (shared.rstrip("/") if shared else checkpoint_root(spark)) + "/casebook"
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pandas as pd
@@ -8,6 +9,8 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     for c in df.columns:
         if str(df[c].dtype).startswith("datetime64") and getattr(df[c].dt, "tz", None) is not None:
             df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        elif len(df) and type(df[c].iloc[0]) is dt.date:
+            df[c] = pd.to_datetime(df[c])
     return df
 
 
