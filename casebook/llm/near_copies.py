@@ -21,8 +21,8 @@ SIZE = BANDS * ROWS
 SHINGLE, SIMILAR = 5, 0.8
 #: Samples that two documents must share to be compared in full: 3.8 deviations below 0.8.
 AGREE = round(SIZE * 0.8 - 3.8 * (SIZE * 0.16) ** 0.5)
-#: Documents in which common shingles are looked for; all documents then count them.
-SAMPLE, COMMON = 20_000, 1 / 200
+#: The share of documents from which on a shingle is common.
+COMMON = 1 / 200
 #: The least weight of a shingle. Lower ones would let a few changed words part the members of a
 #: large group of copies, whose shingles are common for that very reason.
 LEAST = 0.8
@@ -67,7 +67,7 @@ def shingled(buf: np.ndarray, off: np.ndarray):
 
 
 def frequencies(keys: np.ndarray | None):
-    """Document frequencies within a batch, of all shingles or of the given ones."""
+    """Document frequencies within a batch: of the given shingles, or of those in COMMON / 2 of its documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,19 +81,25 @@ def frequencies(keys: np.ndarray | None):
                 found.append(key)
             if found:
                 key, n = np.unique(np.concatenate(found), return_counts=True)
+                if keys is None:
+                    often = n >= COMMON / 2 * batch.num_rows
+                    key, n = key[often], n[often]
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["shingle", "n"])
 
     return run
 
 
 def common_weights(texts: DataFrame) -> Weights:
-    """Find shingles that a sample shows to be common, at most 2 / COMMON of its mean length, and count them in all texts."""
+    """Count the shingles that are common among all texts.
+
+    The counts that batches leave out add up to less than COMMON / 2 of all texts, so what a common
+    shingle has left reaches COMMON / 2. No more than 2 / COMMON times the mean number of shingles
+    of a text can reach that; these are counted again, exactly.
+    """
     total = texts.count()
-    part = min(1.0, SAMPLE / max(1, total))
-    sample = texts.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < int(part * (1 << 53)))
     counts = "shingle long, n long"
-    least = max(2, int(COMMON / 2 * part * total))
-    found = sample.select("text").mapInArrow(frequencies(None), counts).groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    least = COMMON / 2 * total
+    found = texts.select("text").mapInArrow(frequencies(None), counts).groupBy("shingle").agg(F.sum("n").alias("n")).where((F.col("n") >= least) & (F.col("n") > 1))
     keys = np.sort(found.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(U64))
     if not len(keys):
         return Weights(keys, np.zeros(0))

@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from casebook.llm.near_copies import SIZE, Sampler, components, near_copies, near_copy_groups
+from casebook.llm.near_copies import COMMON, SIZE, Sampler, common_weights, components, near_copies, near_copy_groups
 
 
 def shingles(text):
@@ -30,6 +30,17 @@ def test_samples_agree_as_often_as_sets_are_similar():
     assert abs(np.mean(got) - want) < 4 * (want * (1 - want) / (60 * SIZE)) ** 0.5 + 0.01
 
 
+def test_common_shingles_are_found_wherever_they_stand(spark):
+    """Made-up texts; one phrase stands in few of them, all side by side in one partition."""
+    rare, usual = "p q r s t", "a b c d e"
+    rows = [(i, f"x{i} " + (rare if i < 25 else usual if i % 3 == 0 else f"y{i} z{i}")) for i in range(3000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).repartitionByRange(6, "doc_id")
+    counts = Counter(x for _, t in rows for x in shingles(t))
+    want = sorted(min(1.0, max(0.8, np.log(3000 / n) / np.log(1 / COMMON))) for n in counts.values() if n >= COMMON * 3000)
+    assert len(want) == 2
+    assert np.allclose(np.sort(common_weights(texts).idf), want)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
