@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.contract import TIMESTAMP_FIELDS
+from casebook.contract import FIELD_NAMES, TIMESTAMP_FIELDS
 from casebook.functions.numbers import coerce_number, format_metric
 from casebook.operators import docstore as D
 from casebook.operators import metrics as M
@@ -22,21 +22,15 @@ from casebook.operators.ordering import latest_n
 from casebook.plans.analysis_jobs import run_analysis
 from casebook.plans.common import Tables, append_audit, materialize, new_run_folder, new_run_id
 from casebook.plans.quality_jobs import REPORT_KEYS, run_quality_checks
-from casebook.session import workspace
+from casebook.session import path_exists, workspace
 from casebook.sources import raw_json as R
 
 ONLINE_ROWS = 10_000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _stage(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Write a stage's table unless a finished copy (``_SUCCESS``) exists; read it back."""
-    if not _exists(spark, f"{folder}/_SUCCESS"):
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
         build().write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
@@ -140,7 +134,7 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, folder: str | None = N
     offline = t.spark.read.parquet(layers["offline"])
 
     quality_file = f"{folder}/quality/counts.json"
-    if not _exists(t.spark, f"{folder}/quality/_DONE/_SUCCESS"):
+    if not path_exists(t.spark, f"{folder}/quality/_DONE/_SUCCESS"):
         res = run_quality_checks(t.spark, offline, t.domains, run_id=run_id, folder=f"{folder}/quality")
         t.spark.createDataFrame([(json.dumps(res["counts"]),)], "json string").coalesce(1).write.mode(
             "overwrite").text(quality_file)
@@ -148,7 +142,7 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, folder: str | None = N
     counts = json.loads(t.spark.read.text(quality_file).first()[0])
 
     result_folder = f"{folder}/analysis/result"
-    if not _exists(t.spark, f"{result_folder}/_SUCCESS"):
+    if not path_exists(t.spark, f"{result_folder}/_SUCCESS"):
         result, _ = run_analysis(t.spark, offline, run_id=run_id, json_folder=f"{folder}/analysis/metrics_json")
         result.write.mode("overwrite").parquet(result_folder)
     result = t.spark.read.parquet(result_folder)
@@ -158,6 +152,41 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, folder: str | None = N
     return metrics.unionByName(t.spark.createDataFrame(quality_rows, "metric string, value string"))
 
 
+def merge_versions(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """One current row per ticket of the history or the batch, and its ``change``.
+
+    The latest ``updated_at`` wins, a null being the oldest. On a tie the history beats the batch,
+    then the later ``resolved_at`` and the higher ``satisfaction_score`` win. ``change`` is inserted,
+    updated or kept. Winners are found on a few columns with partial aggregates, so that a ticket
+    with very many versions burdens no single task; only winners are then read in full.
+    """
+    row_hash = F.xxhash64(*FIELD_NAMES).alias("_hash")
+    rows = history.select(*FIELD_NAMES, F.lit(True).alias("_old"), row_hash).unionByName(
+        batch.select(*FIELD_NAMES, F.lit(False).alias("_old"), row_hash))
+    known = lambda c: [F.col(c).isNotNull().alias(f"has_{c}"), F.col(c)]
+    rank = F.struct(*known("updated_at"), "_old", *known("resolved_at"), *known("satisfaction_score"), "_hash")
+    best = rows.groupBy("ticket_id").agg(F.max(rank).alias("_best"), F.max("_old").alias("_known"))
+    best = best.select("ticket_id", F.col("_best._old").alias("_old"), F.col("_best._hash").alias("_hash"), "_known")
+    change = F.when(~F.col("_known"), "inserted").when(~F.col("_old"), "updated").otherwise("kept")
+    winners = rows.join(best, ["ticket_id", "_old", "_hash"]).dropDuplicates(["ticket_id"])
+    return winners.select(*FIELD_NAMES, change.alias("change"))
+
+
+def merge_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the valid lines of the raw batch into the request history; return what each ticket became.
+
+    Writes the merged table in full and the invalid lines unchanged, and counts the changes.
+    """
+    t = Tables(spark, tables_dir)
+    folder = new_run_folder(t.spark, "merge")
+    judged = materialize(R.judge_lines(t("ticket_json"), t.domains), f"{folder}/judged")
+    materialize(judged.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    valid = R.typed_rows(judged.where(F.col("reason").isNull()))
+    merged = materialize(merge_versions(t.requests, valid), f"{folder}/merged")
+    counts = {r["change"]: r["count"] for r in merged.groupBy("change").count().collect()}
+    append_audit(t.spark, [("merge", c, counts.get(c, 0)) for c in ("inserted", "updated", "kept")], new_run_id())
+    return merged.select("ticket_id", "updated_at", "resolved_at", "satisfaction_score", "change")
+
 
 def quality_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw batch file: lines received, lines invalid, and invalid lines by first failed rule.

@@ -69,6 +69,12 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def spread(df):
     """Spread rows over at least as many partitions as the cluster has cores.
 

@@ -1,16 +1,18 @@
 """What the jobs write and guarantee beyond the rows they return."""
 
+import datetime as dt
 import json
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casebook.contract import TICKET_SCHEMA
 from casebook.functions.numbers import format_metric
 from casebook.operators import metrics as M
 from casebook.operators import ordering as O
-from casebook.plans import ingest_jobs, quality_jobs, support_jobs
+from casebook.plans import evaluation_jobs, ingest_jobs, quality_jobs, support_jobs
 from casebook.plans.common import Tables
 from casebook.sources.tables import read_requests
 
@@ -87,3 +89,40 @@ def test_category_frames_hold_each_row_once(spark, small):
     assert len(frames[0].columns) == 26
     with pytest.raises(ValueError, match="shape"):
         support_jobs.category_feature_frame(spark, small, roles=("shape",))
+
+
+def test_run_history_keeps_one_entry_per_run(spark, small, tmp_path):
+    folder = str(tmp_path / "history")
+    older = spark.createDataFrame([("older", "m", 0.5, 0.5, None, None)], "run_id string, model_name string, validation_accuracy double, validation_macro_f1 double, test_accuracy double, test_macro_f1 double")
+    params = spark.createDataFrame([("older", "m", "{}")], "run_id string, model_name string, params string")
+    evaluation_jobs.register_runs(spark, older.withColumn("last_scored_at", F.current_timestamp()), folder, params)
+    runs = evaluation_jobs.run_history(spark, small, folder).count()
+    evaluation_jobs.run_history(spark, small, folder)
+    assert spark.read.parquet(folder).count() == runs + 1
+    history = {(r.run_id, r.model_name): r.params for r in evaluation_jobs.read_run_history(spark, folder).collect()}
+    assert len(history) == runs + 1 and history["older", "m"] == "{}"
+
+
+def test_merge_picks_the_current_version(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    row = lambda i, updated, resolved=None, score=None: {"ticket_id": i, "updated_at": updated, "resolved_at": resolved, "satisfaction_score": score}
+    table = lambda rows: spark.createDataFrame([{**dict.fromkeys(TICKET_SCHEMA.names), **r} for r in rows], T.StructType([T.StructField(f.name, f.dataType) for f in TICKET_SCHEMA]))
+    history = table([row("a", day(2)), row("b", day(2), day(3), 1), row("b", day(2), day(3), 4), row("c", None), row("late", day(9)), row("same", day(1)), row("same", day(1))])
+    batch = table([row("a", day(3)), row("a", day(3)), row("b", day(2), day(8), 5), row("c", day(1)), row("late", day(8)), row("new", None, day(4)), row("new", None)])
+    merged = ingest_jobs.merge_versions(history, batch)
+    got = {r.ticket_id: (r.updated_at, r.resolved_at, r.satisfaction_score, r.change) for r in merged.collect()}
+    assert got == {"a": (day(3), None, None, "updated"), "b": (day(2), day(3), 4, "kept"), "c": (day(1), None, None, "updated"),
+                   "late": (day(9), None, None, "kept"), "same": (day(1), None, None, "kept"), "new": (None, day(4), None, "inserted")}
+    again = ingest_jobs.merge_versions(merged, batch)
+    assert {r.change for r in again.collect()} == {"kept"}
+    columns = ["ticket_id", "updated_at", "resolved_at", "satisfaction_score"]
+    assert set(again.select(columns).collect()) == set(merged.select(columns).collect())
+    assert merged.count() == again.count() == 6
+
+
+def test_merge_job_covers_history_and_valid_lines(spark, small):
+    t = Tables(spark, small)
+    got = ingest_jobs.merge_raw_batch(spark, small).collect()
+    ids = {r.ticket_id for r in got}
+    assert len(ids) == len(got) and ids >= {r.ticket_id for r in t.requests.select("ticket_id").collect()}
+    assert {r.change for r in got} <= {"inserted", "updated", "kept"}
