@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,18 +86,20 @@ class FeatureModel:
         hot_entries = F.filter(F.array(*hot), lambda e: e.isNotNull())
         return F.concat(tf, dense_entries, hot_entries)
 
-    def vector_columns(self, tfidf: str = "tfidf") -> list[Column]:
-        """One double column per vector slot, for ``VectorAssembler``."""
-        v = self.tfidf_width
-        wm = F.map_from_entries(F.transform(F.col(tfidf), lambda t: F.struct(t["index"], t["weight"])))
-        cols = [F.coalesce(F.try_element_at(wm, F.lit(i)), F.lit(0.0)).alias(f"f_tfidf_{i}") for i in range(v)]
-        cols += [c.cast("double").alias(f"f_bool_{i}") for i, c in enumerate(E.encode_bool())]
-        cols += [c.alias(f"f_num_{i}") for i, c in enumerate(E.fill_numeric())]
+    def vector(self, weights: str) -> Column:
+        """All vector slots of a row as one array; ``weights`` is a map of its TF-IDF entries."""
+        zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+        v, w = self.tfidf_width, F.col(weights)
+        # Reading the map in two places keeps it a computed column, not one derived anew for each slot.
+        text = F.when(F.size(w) == 0, zeros(v)).otherwise(
+            F.transform(F.sequence(F.lit(0), F.lit(v - 1)), lambda i: F.coalesce(F.try_element_at(w, i), F.lit(0.0))))
+        dense = F.array(*[c.cast("double") for c in E.encode_bool() + E.fill_numeric()])
+        hot = []
         for col, _, width in self.blocks:
             values = self.dictionaries[col]
-            val = E.sanitize(col, values, self.handle_unknown)
-            cols += [(val == F.lit(x)).cast("double").alias(f"f_{col}_{j}") for j, x in enumerate(values)]
-        return cols
+            at = F.try_element_at(E.lookup_map(values), E.sanitize(col, values, self.handle_unknown))
+            hot += [zeros(at), F.array(F.lit(1.0)), zeros(F.lit(width - 1) - at)]
+        return F.concat(text, dense, *hot)
 
 
 def fit_features(train: DataFrame, target: str = "category", handle_unknown: bool = True,
@@ -122,11 +124,10 @@ def assemble_long(df: DataFrame, model: FeatureModel, key: str = "position") ->
 
 
 def assemble_vectors(df: DataFrame, model: FeatureModel, keep: list[str]) -> DataFrame:
-    """``keep`` columns, ``label`` and a ``features`` vector (sparse where it pays)."""
-    cols = model.vector_columns()
-    wide = with_tfidf(df, model).select(*keep, model.label().alias("label"), *cols)
-    names = [c for c in wide.columns if c.startswith("f_")]
-    return VectorAssembler(inputCols=names, outputCol="features").transform(wide).select(*keep, "label", "features")
+    """``keep`` columns, ``label`` and a ``features`` vector."""
+    entries = F.transform("tfidf", lambda t: F.struct(t["index"], t["weight"]))
+    rows = with_tfidf(df, model).withColumn("_weights", F.map_from_entries(entries))
+    return rows.select(*keep, model.label().alias("label"), array_to_vector(model.vector("_weights")).alias("features"))
 
 
 __all__ = ["training_frame", "FeatureModel", "fit_features", "assemble_long", "assemble_vectors",
