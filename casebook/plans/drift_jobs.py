@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -14,24 +16,30 @@ from casebook.sources import raw_json as R
 NUMBERS = LONG_FIELDS + DOUBLE_FIELDS
 
 
-def _values(rows: DataFrame, features: list[str], text, number) -> DataFrame:
-    """Long form: feature, and its value as text or number; both null where it is missing."""
-    def entry(name: str) -> Column:
-        is_number = name in NUMBERS
-        x = number(name).cast("double") if is_number else F.lit(None).cast("double")
-        return F.struct(F.lit(name).alias("feature"), (F.lit(None).cast("string") if is_number else text(name)).alias("text"),
-                        F.when(~F.isnan(x), x).alias("number"))
-
-    return rows.select(F.explode(F.array(*[entry(f) for f in features])).alias("e")).select("e.*")
+def _exploded(rows: DataFrame, features: list[str], entry: Callable[[str], list[Column]]) -> DataFrame:
+    """One row per row and feature: the feature and its columns by ``entry``."""
+    entries = [F.struct(F.lit(f).alias("feature"), *entry(f)) for f in features]
+    return rows.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
 def value_counts(history: DataFrame, raw: DataFrame, features: list[str]) -> DataFrame:
-    """Per feature and distinct value: its rows in the history (``old``) and in the raw batch (``new``)."""
-    old = _values(history, features, lambda f: F.col(f).cast("string"), F.col)
+    """Per feature and distinct value: its rows in the history (``old``) and in the raw batch (``new``).
+
+    A value stands in ``text`` or in ``number``; both are null where it is missing.
+    """
+    def typed(f: str) -> list[Column]:
+        text, number = (F.lit(None), F.col(f)) if f in NUMBERS else (F.col(f), F.lit(None))
+        return [text.cast("string").alias("text"), number.cast("double").alias("number")]
+
+    old = _exploded(history, features, typed)
     bodies = raw.select(R.parse_body(F.col("body")).alias("_v")).where(R.is_object(F.col("_v")))
-    field = lambda f: R.field_value(F.col("_v"), f)
-    new = _values(bodies, features, lambda f: R.as_string(field(f)), lambda f: coerce_number(field(f)))
+    # Values are converted after they are laid out in rows: one conversion in the plan, not one per feature.
+    found = _exploded(bodies, features, lambda f: [R.field_value(F.col("_v"), f).alias("value")])
+    is_number, value = F.col("feature").isin(NUMBERS), F.col("value")
+    new = found.select("feature", F.when(~is_number, R.as_string(value)).alias("text"),
+                       F.when(is_number, coerce_number(value)).cast("double").alias("number"))
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    both = both.withColumn("number", F.when(~F.isnan("number"), F.col("number")))
     return both.groupBy("feature", "text", "number").agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
 
 
