@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ SIZE = BANDS * ROWS
 SHINGLE, SIMILAR = 5, 0.8
 #: Samples that two documents must share to be compared in full: 3.8 deviations below 0.8.
 AGREE = round(SIZE * 0.8 - 3.8 * (SIZE * 0.16) ** 0.5)
+#: Documents of a band that are compared with as many others in a task, and pairs of them at a time.
+BLOCK, AT_ONCE = 1_000, 100_000
 #: The share of documents from which on a shingle is common.
 COMMON = 1 / 200
 #: The least weight of a shingle. Lower ones would let a few changed words part the members of a
@@ -221,6 +224,65 @@ def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (a, b, same)], names=["a", "b", "agree"])
 
 
+def crossed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (cell, side, doc_id, root, number, samples) sorted by cell and side, to pairs (a, b, agree) of different roots.
+
+    Side -1 meets side 1, and side 0 meets itself. ``number`` is that of the band; a pair counts only in
+    the first band that it shares.
+    """
+    held = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(5)]
+            columns.append(batch.column(5).flatten().to_numpy(zero_copy_only=False).reshape(-1, SIZE))
+            held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]
+        if held is None or not len(held[0]):
+            continue
+        cuts = np.flatnonzero(np.r_[True, held[0][1:] != held[0][:-1], True])
+        whole = len(held[0]) if batch is None else cuts[-2]  # the last cell may go on in the next batch
+        _, side, docs, roots, number, samples = (x[:whole] for x in held)
+        held = [x[whole:] for x in held]
+        cuts = cuts[cuts <= whole]
+        if len(cuts) < 2:
+            continue
+        sizes = np.diff(cuts)
+        end, row = np.repeat(cuts[1:], sizes), np.arange(whole)
+        start = np.where(side == 0, row + 1, np.repeat(cuts[:-1] + np.add.reduceat((side < 0).astype(np.int64), cuts[:-1]), sizes))
+        many = np.where(side > 0, 0, end - start)
+        upto = np.cumsum(many)
+        for n in range(0, int(upto[-1]), AT_ONCE):
+            pair = np.arange(n, min(n + AT_ONCE, int(upto[-1])))
+            i = np.searchsorted(upto, pair, "right")
+            j = start[i] + pair - (upto[i] - many[i])
+            apart = roots[i] != roots[j]
+            i, j = i[apart], j[apart]
+            same = samples[i] == samples[j]
+            agree = same.sum(1)
+            near = np.flatnonzero(agree >= AGREE)
+            near = near[same[near].reshape(-1, BANDS, ROWS).all(2).argmax(1) == number[i[near]]]
+            a, b = docs[i[near]], docs[j[near]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), agree[near])], names=["a", "b", "agree"])
+
+
+def across(bands: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (a, b, agree) that share a band and agree in enough samples, but are in different groups.
+
+    The largest group of a band isn't compared with itself: its documents meet only the others. Both
+    are dealt into blocks, and each two blocks that meet are a cell, so a large band has many tasks.
+    """
+    members = bands.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"))
+    blocks = lambda n: F.ceil(n / F.lit(BLOCK))
+    # A band of two has been compared.
+    mixed = sizes.where("n > 2 and n > most.n").select("band", F.col("most.root").alias("host"), blocks(F.col("n") - F.col("most.n")).alias("others"), blocks(F.col("most.n")).alias("hosts"))
+    spread, guest = F.xxhash64("doc_id", "band"), F.col("root") != F.col("host")
+    dealt = members.join(mixed, "band").withColumn("block", F.when(guest, F.pmod(spread, "others")).otherwise(F.col("others") + F.pmod(spread, "hosts")))
+    meets = F.sequence(F.lit(0).cast("long"), F.when(guest, F.col("others") + F.col("hosts")).otherwise(F.col("others")) - 1)
+    dealt = dealt.withColumn("other", F.explode(meets))
+    cells = dealt.select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "doc_id", "root", "number", "samples")
+    return cells.repartition("cell").sortWithinPartitions("cell", "side").mapInArrow(crossed, "a long, b long, agree long")
+
+
 def compared(weights):
     """(a, b, text of a, text of b) to the pairs whose weighted Jaccard similarity is high enough."""
 
@@ -280,27 +342,34 @@ def near_copies(documents: DataFrame) -> DataFrame:
     samples = saved(samples.join(first.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
     keys = F.array(*[F.xxhash64(F.lit(b), F.slice("samples", b * ROWS + 1, ROWS)) for b in range(BANDS)])
-    bands = samples.select(F.explode(keys).alias("band"), "doc_id", "samples")
+    bands = samples.select(F.posexplode(keys).alias("number", "band"), "doc_id", "samples")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    bands = bands.join(shared, "band").select("band", "doc_id", "samples")
-    ordered = bands.repartition("band").sortWithinPartitions("band", F.xxhash64("band", "doc_id"))
+    bands = bands.join(shared, "band")
+    ordered = bands.select("band", "doc_id", "samples").repartition("band").sortWithinPartitions("band", F.xxhash64("band", "doc_id"))
     pairs = saved(ordered.mapInArrow(paired, "a long, b long, agree long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agree").distinct())
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    some = saved(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    left, right = (some.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-
     def verified(chosen: DataFrame) -> DataFrame:
+        involved = chosen.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        some = saved(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        left, right = (some.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
         return saved(chosen.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compared(weights), "a long, b long"))
 
-    # First the best pair of each document; then only pairs that could still join two groups.
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", -F.col("a"))).alias("a"))
-    links = verified(best.select("a", "b"))
-    roots = components(links)
-    root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-    rest = pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
-    rest = rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    roots = components(links.union(verified(rest)))
+    def extended(links: DataFrame | None, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Links and groups after the best pair of each document, and then all pairs that could still join two groups."""
+        best = pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", -F.col("a"))).alias("a")).select("a", "b")
+        links = verified(best) if links is None else links.union(verified(best))
+        roots = components(links)
+        root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+        rest = pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
+        rest = saved(rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+        links = links.union(verified(rest))
+        return links, components(links)
+
+    # Leaders join most groups with few pairs. Then whatever still stands apart is compared with all it may resemble.
+    links, roots = extended(None, pairs)
+    further = saved(across(bands, roots).join(pairs, ["a", "b"], "left_anti"))
+    if further.take(1):
+        _, roots = extended(links, further)
 
     found = whole.join(first, ["h", "c", "n"]).select("doc_id", "copy_of").join(roots.withColumnRenamed("node", "copy_of"), "copy_of", "left")
     found = found.select("doc_id", "copy_of", F.coalesce("root", "copy_of").alias("group_id"))

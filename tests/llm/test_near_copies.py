@@ -75,6 +75,18 @@ def test_groups_of_made_copies(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_pairs_within_a_family_that_shares_a_template(spark):
+    """Made-up pages: 0.65 alike through their template, but each is 0.83 alike to one other."""
+    rnd = random.Random(8)
+    prose = lambda n: [f"w{rnd.randrange(10**6)}" for _ in range(n)]
+    template, rows = prose(165), []
+    for _ in range(80):
+        own = prose(20)
+        rows += [(len(rows) + i, " ".join(template + own + prose(15))) for i in (0, 1)]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: r.group_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_job_links_all_similar_documents(spark, data_root):
     tables = f"{data_root}/sf0.01"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/documents.parquet").collect() if r.text}
