@@ -78,7 +78,10 @@ class Lexicon:
 
 
 def stretched(lexicon: Lexicon):
-    """(label, text) to stretches of evidence, those with some first: a few of each document."""
+    """(label, text) to stretches of evidence, those with some first: a few of each document.
+
+    The last stretch of a text is filled up with words without evidence.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +93,7 @@ def stretched(lexicon: Lexicon):
                 labels, rows = [], []
                 for t in range(j - i):
                     own = found[by_text[t]: by_text[t + 1]]
-                    own = own[: len(own) // STRETCH * STRETCH].reshape(-1, STRETCH * 2)
+                    own = np.concatenate([own, np.zeros((-len(own) % STRETCH, 2))]).reshape(-1, STRETCH * 2)
                     pick = np.argsort(-own.max(1), kind="stable")[:2] if len(own) else []
                     rows.extend(own[pick].tolist())
                     labels.extend([int(toxic[i + t])] * len(pick))

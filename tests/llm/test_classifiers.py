@@ -48,6 +48,16 @@ def test_held_out_accuracy(spark, data_root, job, column, folds, held):
         assert (own.predicted == value).mean() >= 0.9, (value, (own.predicted == value).mean())
 
 
+def test_toxicity_is_learnt_from_short_texts(spark):
+    """Made-up comments of six words; "vile" stands for an offending word."""
+    rows = [(i, f"a{i % 7} b{i % 11} c{i % 13} {'vile' if i % 2 else 'kind'} d{i % 5} e{i % 3}") for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, label int")
+    got = score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in got)
+    texts = dict(rows)
+    assert {texts[r.doc_id][w.start: w.end] for r in got for w in r.toxic} == {"vile"}
+
+
 def test_odd_rows(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (2, ""), (None, "x")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, label int")
