@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from casebook.llm.shared import running_total, saved
 from casebook.sources.tables import read_table
 
-#: A group with more than this part of a shard is laid out in pieces over neighbouring shards.
-PIECE = 1 / 8
+#: A group with more than this part of a shard is placed before the others, which fill the gaps.
+LARGE = 1 / 8
 BINS = 1024
 
 
@@ -21,27 +21,52 @@ def _by_shard(values: list[int], shard: Column) -> Column:
     return F.element_at(F.lit(values) if values else F.array(), (shard + 1).cast("int"))
 
 
-def _lay_out_large(groups: DataFrame, capacity: int, shards: int) -> tuple[list, list[int]]:
-    """Consecutive shards for the groups that fill a visible part of one: (key, rows before it).
+def _fitting(n: int, room: list[int]) -> int | None:
+    """The shard with the least room that still takes n rows."""
+    return min((s for s, free in enumerate(room) if free >= n), key=room.__getitem__, default=None)
+
+
+def _cut(key: int, n: int, room: list[int]) -> list[tuple]:
+    """Pieces (key, first row, end, shard) of a group that no shard can take whole, as few as possible."""
+    pieces, at = [], 0
+    while at < n:
+        s = _fitting(n - at, room)
+        s = max(range(len(room)), key=room.__getitem__) if s is None else s
+        rows = min(n - at, room[s])
+        room[s] -= rows
+        pieces.append((key, at, at + rows, s))
+        at += rows
+    return pieces
 
-    There are at most shards / PIECE such groups.
-    """
-    large = groups.where(F.col("n") > max(1, int(capacity * PIECE))).select("key", "n").orderBy(F.desc("n"), "key").collect()
-    before = [0, *accumulate(r.n for r in large)]
-    loads = [max(0, min(before[-1] - s * capacity, capacity)) for s in range(shards)]
-    return [(r.key, b, r.n) for r, b in zip(large, before)], loads
 
+def _place_large(groups: DataFrame, least: int, room: list[int]) -> tuple[list, list, list]:
+    """Shards for the groups of more than ``least`` rows, the largest first.
 
-def _propagate(members: DataFrame, loads: list[int], capacity: int, rounds: int) -> DataFrame:
+    Returns (key, shard) of whole groups, the pieces of those larger than a shard, and (key, rows)
+    of those that found no room. There are at most shards / LARGE such groups.
+    """
+    whole, pieces, late, size = [], [], [], max(room)
+    for r in groups.where(F.col("n") > least).orderBy(F.desc("n"), "key").collect():
+        s = _fitting(r.n, room)
+        if r.n > size:
+            pieces += _cut(r.key, r.n, room)
+        elif s is None:
+            late.append((r.key, r.n))
+        else:
+            room[s] -= r.n
+            whole.append((r.key, s))
+    return whole, pieces, late
+
+
+def _propagate(members: DataFrame, room: list[int], rounds: int) -> tuple[DataFrame, DataFrame]:
     """Move groups, round by round, to the shard that holds most of their documents and has room.
 
     ``members`` has a row (key, shard, n) for each group and shard. Of the groups that want a shard,
-    those up to a bin of their hash move, so that the shard's quota holds. Groups that never find
-    room stay as they were.
+    those up to a bin of their hash move, so that the shard's quota holds. Returns (key, to) of the
+    groups that moved and (key, n) of the others.
     """
     settled = []
     for _ in range(rounds):
-        room = [max(0, capacity - x) for x in loads]
         wanted = members.withColumn("score", F.when(_by_shard(room, F.col("shard")) > 0, F.col("n")).otherwise(0))
         wanted = wanted.groupBy("key").agg(F.max(F.struct("score", F.xxhash64("key", "shard").alias("tie"), "shard")).alias("best"), F.sum("n").alias("n"))
         wanted = wanted.select("key", "n", F.col("best.shard").alias("to"), F.pmod(F.xxhash64("key", F.lit(1)), F.lit(BINS)).alias("bin"))
@@ -51,13 +76,14 @@ def _propagate(members: DataFrame, loads: list[int], capacity: int, rounds: int)
         for s, free in enumerate(room):
             sums = list(accumulate(incoming.get((s, b), 0) for b in range(BINS)))
             limits.append(sum(x <= free for x in sums))
-            loads[s] += sums[limits[s] - 1] if limits[s] else 0
+            room[s] -= sums[limits[s] - 1] if limits[s] else 0
         moves = F.col("bin") < _by_shard(limits, F.col("to"))
         settled.append(wanted.where(moves).select("key", "to"))
+        left = wanted.where(~moves).select("key", "n")
         if all(x == BINS for x in limits):
             break
-        members = saved(members.join(wanted.where(~moves).select("key"), "key", "left_semi"))
-    return reduce(DataFrame.unionByName, settled)
+        members = saved(members.join(left.select("key"), "key", "left_semi"))
+    return reduce(DataFrame.unionByName, settled), left
 
 
 def assign_shards(documents: DataFrame, shards: int = 24, rounds: int = 4) -> DataFrame:
@@ -65,9 +91,9 @@ def assign_shards(documents: DataFrame, shards: int = 24, rounds: int = 4) -> Da
 
     Every document starts in a shard that its id decides. Documents are linked when their texts
     are equal (null counts as empty). Linked documents move towards the shard of most of their
-    neighbours while its quota lasts; a group beyond a shard's size fills consecutive shards.
-    Then single documents leave the shards that are too full, and linked ones only if a shard
-    has no others.
+    neighbours while its quota lasts, and then to any shard that can take them all. Only a group
+    that no shard can take is cut, into as few pieces as possible. Then single documents leave
+    the shards that are too full.
 
     Returns doc_id, size (UTF-8 bytes plus 8), text_crc32, shard and slot (0, 1, ... within the
     shard). Repeated rows are placed one by one; an empty table gives no rows.
@@ -77,29 +103,31 @@ def assign_shards(documents: DataFrame, shards: int = 24, rounds: int = 4) -> Da
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64(text, F.octet_length(text)).alias("key"), F.xxhash64("doc_id").alias("spread")))
     total = rows.count()
-    capacity = max(1, total // shards)
+    want = [total // shards + (s < total % shards) for s in range(shards)]
     rows = rows.withColumn("start", F.pmod("spread", F.lit(shards)).cast("int"))
 
     groups = saved(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    large, loads = _lay_out_large(groups, capacity, shards)
-    small = groups.where(F.col("n") <= max(1, int(capacity * PIECE)))
+    room, least = list(want), max(1, int(want[-1] * LARGE))
+    whole, pieces, late = _place_large(groups, least, room)
+    small = groups.where(F.col("n") <= least)
     members = saved(rows.join(small.select("key"), "key", "left_semi").groupBy("key", F.col("start").alias("shard")).agg(F.count("*").alias("n")))
-    homes = _propagate(members, loads, capacity, rounds)
+    homes, _ = _propagate(members, room, rounds)
+    for key, n in late:
+        pieces += _cut(key, n, room)
 
     spark = documents.sparkSession
-    laid = F.broadcast(spark.createDataFrame(large, "key long, rows_before long, rows_in long"))
-    within = F.shiftrightunsigned("spread", 11) / F.lit(float(1 << 53))
-    at = F.floor((F.col("rows_before") + within * F.col("rows_in")) / F.lit(capacity))
-    placed = rows.join(laid, "key", "left").join(homes, "key", "left").select(
-        "doc_id", "size", "text_crc32", "spread",
-        F.coalesce(F.when(at.isNotNull(), F.least(at, F.lit(shards - 1)).cast("int")), "to", "start").alias("shard"),
-        (F.col("rows_before").isNotNull() | F.col("to").isNotNull()).alias("linked"))
+    homes = homes.unionByName(spark.createDataFrame(whole, "key long, to int"))
+    pieces = F.broadcast(spark.createDataFrame(pieces, "key long, first long, end long, to int"))
+    cut = running_total(rows.join(pieces, "key", "left_semi"), ["key"], [F.col("spread"), F.col("doc_id")], F.lit(1), total, "number", per_bucket=2_000)
+    cut = cut.join(pieces, "key").where("number >= first and number < end")
+    placed = rows.join(pieces, "key", "left_anti").join(homes, "key", "left")
+    columns = ["doc_id", "size", "text_crc32", "spread", F.coalesce("to", "start").alias("shard"), F.col("to").isNotNull().alias("linked")]
+    placed = placed.select(*columns).unionByName(cut.select(*columns))
     # Linked documents take the first slots, so that single ones are those beyond the quota.
     half = F.shiftrightunsigned("spread", 1)
     placed = saved(placed.withColumn("order", F.when(F.col("linked"), half + F.lit(-(1 << 63))).otherwise(half)))
     counts = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     have = [counts.get(s, 0) for s in range(shards)]
-    want = [total // shards + (s < total % shards) for s in range(shards)]
     over = [0, *accumulate(max(0, h - w) for h, w in zip(have, want))]
     under = [0, *accumulate(max(0, w - h) for h, w in zip(have, want))]
 

@@ -38,6 +38,20 @@ def test_group_larger_than_shards_fills_few(spark):
     assert all(v <= 12 for v in used.values())
 
 
+def homes(rows, got):
+    texts, out = dict(rows), defaultdict(set)
+    for r in got:
+        out[texts[r.doc_id]].add(r.shard)
+    return out
+
+
+def test_groups_smaller_than_a_shard_are_not_cut(spark):
+    rows = [(i, f"copy {i % 3}") for i in range(1200)] + [(2000 + i, f"text {i}") for i in range(2800)]
+    got = assign_shards(frame(spark, rows), 4).collect()
+    check(rows, got, 4)
+    assert all(len(v) == 1 for v in homes(rows, got).values())
+
+
 def test_odd_rows(spark):
     assert assign_shards(frame(spark, []), 24).count() == 0
     rows = [(1, None), (2, ""), (3, "é"), (3, "é"), (None, "x")]
