@@ -86,6 +86,29 @@ def _propagate(members: DataFrame, room: list[int], rounds: int) -> tuple[DataFr
     return reduce(DataFrame.unionByName, settled), left
 
 
+def _fill(left: DataFrame, room: list[int]) -> tuple[DataFrame | None, list]:
+    """Place groups (key, n) wherever they fit: (key, to), and (key, rows) of those that fit nowhere.
+
+    Only the number of groups of each size is needed to choose shards, and a table has few sizes.
+    What fits nowhere is fewer groups than there are shards, as their rows fit into the room left.
+    """
+    sizes = left.groupBy("n").agg(F.count("*").alias("groups")).orderBy(F.desc("n")).collect()
+    if not sizes:
+        return None, []
+    runs = []
+    for n, groups in sizes:
+        at = 0
+        while at < groups and (s := _fitting(n, room)) is not None:
+            some = min(groups - at, room[s] // n)
+            room[s] -= some * n
+            runs.append((n, at, at + some, s))
+            at += some
+    numbered = running_total(left, ["n"], [F.xxhash64("key"), F.col("key")], F.lit(1), sum(r.groups for r in sizes), "number")
+    runs = F.broadcast(left.sparkSession.createDataFrame(runs, "rows long, first long, end long, to int"))
+    found = saved(numbered.join(runs, (F.col("n") == F.col("rows")) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("end")), "left").select("key", "n", "to"))
+    return found.where("to is not null").select("key", "to"), [(r.key, r.n) for r in found.where("to is null").orderBy(F.desc("n"), "key").collect()]
+
+
 def assign_shards(documents: DataFrame, shards: int = 24, rounds: int = 4) -> DataFrame:
     """Put documents into shards whose counts differ by one at most, equal texts together.
 
@@ -111,8 +134,10 @@ def assign_shards(documents: DataFrame, shards: int = 24, rounds: int = 4) -> Da
     whole, pieces, late = _place_large(groups, least, room)
     small = groups.where(F.col("n") <= least)
     members = saved(rows.join(small.select("key"), "key", "left_semi").groupBy("key", F.col("start").alias("shard")).agg(F.count("*").alias("n")))
-    homes, _ = _propagate(members, room, rounds)
-    for key, n in late:
+    homes, left = _propagate(members, room, rounds)
+    filled, unfit = _fill(left, room)
+    homes = homes if filled is None else homes.unionByName(filled)
+    for key, n in late + unfit:
         pieces += _cut(key, n, room)
 
     spark = documents.sparkSession

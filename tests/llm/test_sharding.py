@@ -45,6 +45,15 @@ def homes(rows, got):
     return out
 
 
+def test_small_groups_beside_a_hot_one_stay_together(spark):
+    """The hot text fills shards in which some pairs of copies start."""
+    rows = [(i, "same") for i in range(1000)] + [(1000 + i, f"copy {i % 600}") for i in range(1200)] + [(3000 + i, f"text {i}") for i in range(800)]
+    got = assign_shards(frame(spark, rows), 24).collect()
+    check(rows, got, 24)
+    used = homes(rows, got)
+    assert len(used.pop("same")) == 8 and all(len(v) == 1 for v in used.values())
+
+
 def test_groups_smaller_than_a_shard_are_not_cut(spark):
     rows = [(i, f"copy {i % 3}") for i in range(1200)] + [(2000 + i, f"text {i}") for i in range(2800)]
     got = assign_shards(frame(spark, rows), 4).collect()
