@@ -19,13 +19,13 @@ from casebook.sources.tables import read_requests
 
 def test_daily_run_follows_changed_bodies(spark, small, tmp_path):
     for name in ("ticket_json", "online_docs", "field_domains"):
-        shutil.copy(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
     value = lambda: {r.metric: r.value for r in ingest_jobs.daily_batch_run(spark, str(tmp_path)).collect()}
     first = value()
     assert value() == first
     changed = spark.read.parquet(f"{small}/ticket_json.parquet").withColumn("body", F.lit("{}"))
     changed.coalesce(1).write.parquet(str(tmp_path / "new"))
-    shutil.copy(next((tmp_path / "new").glob("part-*.parquet")), tmp_path / "ticket_json.parquet")
+    shutil.copyfile(next((tmp_path / "new").glob("part-*.parquet")), tmp_path / "ticket_json.parquet")
     spark.catalog.refreshByPath(str(tmp_path / "ticket_json.parquet"))
     assert value() != first
 
