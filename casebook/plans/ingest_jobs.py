@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.contract import FIELD_NAMES, TIMESTAMP_FIELDS
+from casebook.contract import FIELD_NAMES, TICKET_SCHEMA, TIMESTAMP_FIELDS
+from casebook.functions.documents import row_hash
 from casebook.functions.numbers import coerce_number, format_metric
 from casebook.operators import docstore as D
 from casebook.operators import metrics as M
@@ -87,9 +88,10 @@ def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     raw = t("ticket_json")
     vals = R.field_values(raw, ["satisfaction_score"]).join(raw.select("line_id", "body"), "line_id")
-    # Numbers keep the digits they were written with; the parsed value would turn 4.0 into 4.
-    written = F.get_json_object("body", "$.satisfaction_score")
-    number = F.col("text").rlike(r"^-?[0-9]")
+    # Numbers keep the digits they were written with; the parsed value would turn 4.50 into 4.5. A quote
+    # inside a JSON string is escaped, so the key is found outside of strings only.
+    written = F.regexp_extract("body", r'"satisfaction_score"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    number = F.col("text").rlike(r"^-?[0-9]") & (written.try_cast("double") == F.col("text").try_cast("double"))
     return vals.withColumn("text", F.to_json(F.col("value"))).select(
         "line_id", F.when(number, written).otherwise(F.col("text")).alias("raw"), coerce_number(F.col("value")).alias("value"))
 
@@ -109,7 +111,7 @@ def online_upsert(spark: SparkSession, tables_dir: str, n: int = ONLINE_ROWS) ->
 
 def _fingerprint(df: DataFrame) -> list[str]:
     """Row count and order-free sums of two row hashes: equal for equal contents."""
-    sums = [F.sum(F.xxhash64(*df.columns, F.lit(seed)).cast("decimal(38,0)")) for seed in (0, 1)]
+    sums = [F.sum(row_hash(df.schema, seed).cast("decimal(38,0)")) for seed in (0, 1)]
     return [str(x) for x in df.agg(F.count(F.lit(1)), *sums).first()]
 
 
@@ -160,9 +162,9 @@ def merge_versions(history: DataFrame, batch: DataFrame) -> DataFrame:
     updated or kept. Winners are found on a few columns with partial aggregates, so that a ticket
     with very many versions burdens no single task; only winners are then read in full.
     """
-    row_hash = F.xxhash64(*FIELD_NAMES).alias("_hash")
-    rows = history.select(*FIELD_NAMES, F.lit(True).alias("_old"), row_hash).unionByName(
-        batch.select(*FIELD_NAMES, F.lit(False).alias("_old"), row_hash))
+    tag = row_hash(TICKET_SCHEMA).alias("_hash")
+    rows = history.select(*FIELD_NAMES, F.lit(True).alias("_old"), tag).unionByName(
+        batch.select(*FIELD_NAMES, F.lit(False).alias("_old"), tag))
     known = lambda c: [F.col(c).isNotNull().alias(f"has_{c}"), F.col(c)]
     rank = F.struct(*known("updated_at"), "_old", *known("resolved_at"), *known("satisfaction_score"), "_hash")
     best = rows.groupBy("ticket_id").agg(F.max(rank).alias("_best"), F.max("_old").alias("_known"))

@@ -57,10 +57,11 @@ def test_empty_table_has_an_overall_row(spark):
 
 
 def test_raw_numbers_keep_their_digits(spark, tmp_path):
-    bodies = ['{"satisfaction_score": 4.0}', '{"satisfaction_score": " 4.50 "}', '{"satisfaction_score": 5}', '{"satisfaction_score": null}', '{"satisfaction_score": true}']
+    bodies = ['{"satisfaction_score": 4.0}', '{"satisfaction_score": " 4.50 "}', '{"satisfaction_score": 5}', '{"satisfaction_score": null}', '{"satisfaction_score": true}',
+              '{"subject": "\\"satisfaction_score\\": 9", "satisfaction_score" : 4.50}', '{"satisfaction_score":1e2}']
     spark.createDataFrame(list(enumerate(bodies)), "line_id long, body string").coalesce(1).write.parquet(str(tmp_path / "ticket_json.parquet"))
     got = [tuple(r) for r in ingest_jobs.coerce_numeric(spark, str(tmp_path)).orderBy("line_id").collect()]
-    assert got == [(0, "4.0", 4.0), (1, '" 4.50 "', 4.5), (2, "5", 5.0), (3, "null", None), (4, "true", None)]
+    assert got == [(0, "4.0", 4.0), (1, '" 4.50 "', 4.5), (2, "5", 5.0), (3, "null", None), (4, "true", None), (5, "4.50", 4.5), (6, "1e2", 100.0)]
 
 
 def test_large_metrics_round_half_to_even(spark):
@@ -120,6 +121,17 @@ def test_merge_picks_the_current_version(spark):
     assert merged.count() == again.count() == 6
 
 
+def test_merge_tells_equal_times_in_different_columns_apart(spark):
+    noon = dt.datetime(2024, 1, 1, 12)
+    row = lambda i, **given: {**dict.fromkeys(TICKET_SCHEMA.names), "ticket_id": str(i), **given}
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in TICKET_SCHEMA])
+    versions = [{"updated_at": noon}, {"resolved_at": noon}, {"created_at": noon}, {"tags": [None]}, {"tags": []}]
+    for order in (versions, versions[::-1]):
+        history = spark.createDataFrame([row(i, **v) for v in order for i in range(20)], schema)
+        merged = ingest_jobs.merge_versions(history, history.limit(0)).collect()
+        assert len(merged) == 20 and {(r.updated_at, r.resolved_at) for r in merged} == {(noon, None)}
+
+
 def test_merge_job_covers_history_and_valid_lines(spark, small):
     t = Tables(spark, small)
     got = ingest_jobs.merge_raw_batch(spark, small).collect()
