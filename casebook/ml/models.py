@@ -1,9 +1,5 @@
-"""Multiclass classifiers on MLlib: boosted trees and a one-hidden-layer network.
+"""Multiclass classifiers: what boosted trees predict, and a one-hidden-layer network on MLlib.
 
-* Boosted trees: one gradient-boosted binary model per class (``OneVsRest``),
-  each stopping early on the validation rows' loss and keeping the best
-  round. Class probabilities are each model's probability, normalised to
-  sum to 1.
 * Network: ``MultilayerPerceptronClassifier`` with ``[d, 128, k]`` layers on
   standardised features; ``early_stopping`` trains it epoch by epoch,
   warm-started from the previous weights, and keeps the best epoch by
@@ -15,26 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, OneVsRest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass
-class BoostedParams:
-    """Boosted-tree settings (rounds, depth, learning rate, row and feature subsample, seed)."""
-
-    rounds: int = 1000
-    max_depth: int = 6
-    learning_rate: float = 0.1
-    subsample: float = 0.9
-    feature_subsample: float = 0.9
-    l2_penalty: float = 1.0
-    seed: int = 42
-    validation_tol: float = 0.01
-    parallelism: int = 8
+from casebook.ml.boosting import BoostedModel
 
 
 @dataclass
@@ -55,41 +38,16 @@ def _check_inputs(train: DataFrame, validation: DataFrame | None = None) -> None
         raise ValueError("empty validation data")
 
 
-def boosted_estimator(p: BoostedParams, validation_col: str | None = "is_validation") -> OneVsRest:
-    gbt = GBTClassifier(
-        maxIter=p.rounds, maxDepth=p.max_depth, stepSize=p.learning_rate, subsamplingRate=p.subsample,
-        featureSubsetStrategy=str(p.feature_subsample), seed=p.seed, validationTol=p.validation_tol,
-        featuresCol="features", labelCol="label")
-    if validation_col:
-        gbt = gbt.setValidationIndicatorCol(validation_col)
-    return OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=p.parallelism)
-
-
-def fit_boosted(train: DataFrame, validation: DataFrame, p: BoostedParams | None = None):
-    """Fit on the train rows, stopping each class's boosting early on the validation rows."""
-    p = p or BoostedParams()
-    _check_inputs(train, validation)
-    data = (train.select("features", "label", F.lit(False).alias("is_validation"))
-            .unionByName(validation.where(F.col("label") >= 0)
-                         .select("features", "label", F.lit(True).alias("is_validation"))))
-    return boosted_estimator(p).fit(data)
-
-
-def boosted_probabilities(model, df: DataFrame, classes: list[str]) -> DataFrame:
+def boosted_probabilities(model: BoostedModel | None, df: DataFrame, classes: list[str]) -> DataFrame:
     """Adds ``probabilities`` (one per class, summing to 1), ``prediction`` and ``predicted_label``.
 
-    Each class's binary model gives a margin ``m``; its probability is
-    ``1 / (1 + exp(-2m))``, normalised over the classes.
+    Ties in the largest probability go to the lower class index.
     """
     if model is None:
         raise ValueError("the boosted model is not trained")
-    scored = model.transform(df)
-    raw = vector_to_array(F.col("rawPrediction"))
-    probs = F.transform(raw, lambda m: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m)))
-    total = F.aggregate(probs, F.lit(0.0), lambda a, x: a + x)
-    norm = F.transform(probs, lambda x: x / total)
-    return (scored.withColumn("probabilities", norm)
-            .withColumn("predicted_label", label_of(F.col("prediction"), classes)))
+    scored = df.withColumn("probabilities", model.probabilities("features"))
+    best = F.array_position("probabilities", F.array_max("probabilities")) - 1
+    return scored.withColumn("prediction", best.cast("double")).withColumn("predicted_label", label_of(best, classes))
 
 
 def label_of(index: Column, classes: list[str]) -> Column:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import itertools
-from dataclasses import asdict, replace
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.ml.models import BoostedParams, boosted_estimator
+from casebook.ml.boosting import BoostedParams, fit_boosted
 from casebook.operators.evaluation import report_summary
 
 # The tuned settings: rounds, depth, learning rate, row subsample, feature
@@ -33,7 +33,7 @@ def combinations(grid: dict[str, list] | None = None, base: BoostedParams | None
 
 def macro_f1(scored: DataFrame) -> float:
     """Macro F1 over the union of true and predicted labels (as in the per-label report)."""
-    s = report_summary(scored.select(F.lit(0).alias("g"), F.col("label").cast("string").alias("true_label"),
+    s = report_summary(scored.select(F.lit(0).alias("g"), F.col("label").cast("double").cast("string").alias("true_label"),
                                      F.col("prediction").cast("string").alias("predicted_label")), ["g"])
     return float(s.first()["macro_f1"])
 
@@ -42,26 +42,33 @@ def grid_search(spark: SparkSession, folds: DataFrame, grid: dict[str, list] | N
                 k: int = 3, base: BoostedParams | None = None) -> tuple[DataFrame, BoostedParams]:
     """Score every combination by mean macro F1 over ``k`` folds of ``folds`` (features, label, fold).
 
+    Combinations that differ in their rounds alone share one fit: the first rounds of a longer
+    training are those of a shorter one.
+
     Returns one row per combination (its settings, ``mean_macro_f1``, ``best``)
     and the best settings; ties go to the earlier combination.
     """
-    rows, best_i, best_score = [], -1, None
     combos = combinations(grid, base)
+    classes = int(folds.agg(F.max("label")).first()[0]) + 1
+    scores: dict[int, list[float]] = {i: [] for i in range(len(combos))}
+    shared: dict[tuple, list[int]] = {}
     for i, p in enumerate(combos):
-        scores = []
+        shared.setdefault(astuple(replace(p, rounds=0)), []).append(i)
+    for same in shared.values():
+        longest = max((combos[i] for i in same), key=lambda p: p.rounds)
         for f in range(k):
-            fit_on = folds.where(F.col("fold") != f)
+            model = fit_boosted(folds.where(F.col("fold") != f), None, classes, longest)
             held = folds.where(F.col("fold") == f)
-            model = boosted_estimator(p, validation_col=None).fit(fit_on)
-            scores.append(macro_f1(model.transform(held)))
-        mean = sum(scores) / len(scores)
-        if best_score is None or mean > best_score:
-            best_i, best_score = i, mean
-        rows.append((p.rounds, p.max_depth, p.learning_rate, p.subsample, p.feature_subsample, p.l2_penalty, mean))
+            for i in same:
+                chance = model.first_rounds(combos[i].rounds).probabilities("features")
+                scores[i].append(macro_f1(held.withColumn("_p", chance).withColumn("prediction", (F.array_position("_p", F.array_max("_p")) - 1).cast("double"))))
+    means = [sum(scores[i]) / k for i in range(len(combos))]
+    best_i = means.index(max(means))
+    rows = [(p.rounds, p.max_depth, p.learning_rate, p.subsample, p.feature_subsample, p.l2_penalty, mean) for p, mean in zip(combos, means)]
     out = [(*r, i == best_i) for i, r in enumerate(rows)]
     schema = ("rounds int, max_depth int, learning_rate double, subsample double, feature_subsample double, "
               "l2_penalty double, mean_macro_f1 double, best boolean")
     return spark.createDataFrame(out, schema), combos[best_i]
 
 
-__all__ = ["DEFAULT_GRID", "combinations", "grid_search", "macro_f1", "asdict"]
+__all__ = ["DEFAULT_GRID", "combinations", "grid_search", "macro_f1"]

@@ -8,13 +8,14 @@ applied unchanged to the other parts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.contract import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from casebook.contract import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, TEXT_LIST_FEATURES
 from casebook.functions.text import combine_text
 from casebook.operators import encoding as E
 from casebook.operators import tfidf as TF
@@ -35,6 +36,24 @@ def training_frame(requests: DataFrame, domains: dict[str, list[str]], n: int =
     return chronological_split(online, partitions=partitions)
 
 
+@dataclass
+class Inputs:
+    """The columns that a model sees, by role."""
+
+    text: list[str] = field(default_factory=lambda: list(TEXT_FEATURES))
+    text_lists: list[str] = field(default_factory=lambda: list(TEXT_LIST_FEATURES))
+    categorical: list[str] = field(default_factory=lambda: list(CATEGORICAL_FEATURES))
+    boolean: list[str] = field(default_factory=lambda: list(BOOLEAN_FEATURES))
+    numeric: list[str] = field(default_factory=lambda: list(NUMERIC_FEATURES))
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.text, *self.text_lists, *self.categorical, *self.boolean, *self.numeric]
+
+    def combined_text(self) -> Column:
+        return combine_text(self.text, self.text_lists)
+
+
 @dataclass
 class FeatureModel:
     """Fitted encoders: vocabulary, feature dictionaries and the label dictionary."""
@@ -44,10 +63,25 @@ class FeatureModel:
     labels: list[str]
     target: str
     handle_unknown: bool
+    inputs: Inputs = field(default_factory=Inputs)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the encoders to a new folder, one row for each of their parts."""
+        parts = {name: getattr(self, name) for name in ("labels", "target", "handle_unknown")}
+        parts |= {"vocab": asdict(self.vocab), "inputs": asdict(self.inputs)}
+        rows = [(name, json.dumps(value)) for name, value in parts.items()]
+        rows += [(f"dictionary {name}", json.dumps(values)) for name, values in self.dictionaries.items()]
+        spark.createDataFrame(rows, "part string, value string").write.parquet(folder)
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> FeatureModel:
+        parts = {r.part: json.loads(r.value) for r in spark.read.parquet(folder).collect()}
+        dictionaries = {name.removeprefix("dictionary "): parts.pop(name) for name in sorted(parts) if name.startswith("dictionary ")}
+        return FeatureModel(TF.Vocabulary(**parts.pop("vocab")), dictionaries, inputs=Inputs(**parts.pop("inputs")), **parts)
 
     @property
     def blocks(self) -> list[tuple[str, int, int]]:
-        return E.one_hot_blocks(self.dictionaries)
+        return E.one_hot_blocks(self.dictionaries, self.inputs.categorical)
 
     @property
     def tfidf_width(self) -> int:
@@ -55,7 +89,7 @@ class FeatureModel:
 
     @property
     def width(self) -> int:
-        return self.tfidf_width + len(BOOLEAN_FEATURES) + len(NUMERIC_FEATURES) + sum(w for _, _, w in self.blocks)
+        return self.tfidf_width + len(self.inputs.boolean) + len(self.inputs.numeric) + sum(w for _, _, w in self.blocks)
 
     def label(self) -> Column:
         """The target's index in the label dictionary; -1 for a label unseen in training."""
@@ -70,12 +104,12 @@ class FeatureModel:
         """The row's non-zero vector entries as ``array<struct<index:int, value:double>>``."""
         v = self.tfidf_width
         tf = F.transform(F.col(tfidf), lambda t: F.struct(t["index"].alias("index"), t["weight"].alias("value")))
-        dense = [(v + i, c) for i, c in enumerate(E.encode_bool())]
-        dense += [(v + len(BOOLEAN_FEATURES) + i, c) for i, c in enumerate(E.fill_numeric())]
+        dense = [(v + i, c) for i, c in enumerate(E.encode_bool(self.inputs.boolean))]
+        dense += [(v + len(self.inputs.boolean) + i, c) for i, c in enumerate(E.fill_numeric(self.inputs.numeric))]
         dense_entries = F.filter(
             F.array(*[F.struct(F.lit(i).alias("index"), c.cast("double").alias("value")) for i, c in dense]),
             lambda e: e["value"] != 0)
-        base = v + len(BOOLEAN_FEATURES) + len(NUMERIC_FEATURES)
+        base = v + len(self.inputs.boolean) + len(self.inputs.numeric)
         hot = []
         for col, offset, _ in self.blocks:
             values = self.dictionaries[col]
@@ -93,26 +127,27 @@ class FeatureModel:
         # Reading the map in two places keeps it a computed column, not one derived anew for each slot.
         text = F.when(F.size(w) == 0, zeros(v)).otherwise(
             F.transform(F.sequence(F.lit(0), F.lit(v - 1)), lambda i: F.coalesce(F.try_element_at(w, i), F.lit(0.0))))
-        dense = F.array(*[c.cast("double") for c in E.encode_bool() + E.fill_numeric()])
+        dense = [c.cast("double") for c in E.encode_bool(self.inputs.boolean) + E.fill_numeric(self.inputs.numeric)]
         hot = []
         for col, _, width in self.blocks:
             values = self.dictionaries[col]
             at = F.try_element_at(E.lookup_map(values), E.sanitize(col, values, self.handle_unknown))
             hot += [zeros(at), F.array(F.lit(1.0)), zeros(F.lit(width - 1) - at)]
-        return F.concat(text, dense, *hot)
+        return F.concat(text, F.array(*dense).cast("array<double>"), *hot)
 
 
 def fit_features(train: DataFrame, target: str = "category", handle_unknown: bool = True,
-                 max_terms: int = TF.MAX_TERMS) -> FeatureModel:
+                 max_terms: int = TF.MAX_TERMS, inputs: Inputs | None = None) -> FeatureModel:
     """Fit the vocabulary and dictionaries on the train rows."""
-    vocab = TF.fit_vocabulary(train.select(combine_text().alias("text")), max_terms=max_terms)
-    feat = E.collect_dictionaries(E.category_dictionary(train, CATEGORICAL_FEATURES, needs_unknown=handle_unknown))
+    inputs = inputs or Inputs()
+    vocab = TF.fit_vocabulary(train.select(inputs.combined_text().alias("text")), max_terms=max_terms)
+    feat = E.collect_dictionaries(E.category_dictionary(train, inputs.categorical, needs_unknown=handle_unknown))
     labels = E.collect_dictionaries(E.category_dictionary(train, [target]))[target]
-    return FeatureModel(vocab, feat, labels, target, handle_unknown)
+    return FeatureModel(vocab, feat, labels, target, handle_unknown, inputs)
 
 
 def with_tfidf(df: DataFrame, model: FeatureModel) -> DataFrame:
-    return TF.with_weights(df.withColumn("_text", combine_text()), "_text", model.vocab, "tfidf").drop("_text")
+    return TF.with_weights(df.withColumn("_text", model.inputs.combined_text()), "_text", model.vocab, "tfidf").drop("_text")
 
 
 def assemble_long(df: DataFrame, model: FeatureModel, key: str = "position") -> DataFrame:
@@ -123,12 +158,13 @@ def assemble_long(df: DataFrame, model: FeatureModel, key: str = "position") ->
         key, F.col("e.index").cast("int").alias("index"), F.col("e.value").alias("value"), "label")
 
 
-def assemble_vectors(df: DataFrame, model: FeatureModel, keep: list[str]) -> DataFrame:
-    """``keep`` columns, ``label`` and a ``features`` vector."""
+def assemble_vectors(df: DataFrame, model: FeatureModel, keep: list[str], labelled: bool = True) -> DataFrame:
+    """``keep`` columns, ``label`` (where rows are ``labelled``) and a ``features`` vector."""
     entries = F.transform("tfidf", lambda t: F.struct(t["index"], t["weight"]))
     rows = with_tfidf(df, model).withColumn("_weights", F.map_from_entries(entries))
-    return rows.select(*keep, model.label().alias("label"), array_to_vector(model.vector("_weights")).alias("features"))
+    label = [model.label().alias("label")] if labelled else []
+    return rows.select(*keep, *label, array_to_vector(model.vector("_weights")).alias("features"))
 
 
-__all__ = ["training_frame", "FeatureModel", "fit_features", "assemble_long", "assemble_vectors",
+__all__ = ["training_frame", "Inputs", "FeatureModel", "fit_features", "assemble_long", "assemble_vectors",
            "CATEGORICAL_FEATURES"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from casebook.plans.common import Tables, append_audit, materialize, new_run_fol
 from casebook.plans.quality_jobs import REPORT_KEYS, run_quality_checks
 from casebook.session import path_exists, workspace
 from casebook.sources import raw_json as R
+from casebook.sources.tables import read_requests
 
 ONLINE_ROWS = 10_000
 
@@ -190,6 +192,20 @@ def merge_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("ticket_id", "updated_at", "resolved_at", "satisfaction_score", "change")
 
 
+def load_exports(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Load request exports, named by form, into one table with ``file_form`` and ``source_path``.
+
+    The suffix of a path decides how it is read. The rows loaded from each file are written beside
+    the table, to compare them with what the exporting system says it sent.
+    """
+    folder = new_run_folder(spark, "load")
+    loaded = [read_requests(spark, path).select(F.lit(form).alias("file_form"), F.col("_metadata.file_path").alias("source_path"), *FIELD_NAMES)
+              for form, path in files.items()]
+    rows = materialize(reduce(DataFrame.unionByName, loaded), f"{folder}/rows")
+    materialize(rows.groupBy("file_form", "source_path").agg(F.count("*").alias("rows")), f"{folder}/rows_per_file")
+    return rows
+
+
 def quality_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw batch file: lines received, lines invalid, and invalid lines by first failed rule.
 

@@ -14,15 +14,15 @@ from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import OneVsRestModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.ml import models as ML
+from casebook.ml.boosting import BoostedModel, BoostedParams, fit_boosted
 from casebook.ml.tuning import grid_search as run_grid_search
 from casebook.operators import ordering as O
 from casebook.operators.evaluation import report_per_label
-from casebook.operators.features import FeatureModel, assemble_vectors, fit_features, training_frame
+from casebook.operators.features import FeatureModel, Inputs, assemble_vectors, fit_features, training_frame
 from casebook.plans.common import Tables, new_run_folder, new_run_id
 from casebook.session import checkpoint_root, workspace
 
@@ -44,11 +44,11 @@ class Prepared:
         return self.vectors.where(F.col("split") == name)
 
 
-def prepare(t: Tables, target: str = "category", handle_unknown: bool = True) -> Prepared:
+def prepare(t: Tables, target: str = "category", handle_unknown: bool = True, inputs: Inputs | None = None) -> Prepared:
     """Cut the training frame, fit encoders on its train part and assemble every row's vector."""
     checkpoint_root(t.spark)
     frame = training_frame(t.requests, t.domains)
-    features = fit_features(frame.where(F.col("split") == "train"), target, handle_unknown)
+    features = fit_features(frame.where(F.col("split") == "train"), target, handle_unknown, inputs=inputs)
     # Checkpointed to the shared folder (survives a lost executor), then kept in
     # memory for the iterative fits; the frame is bounded by the online slice.
     vectors = assemble_vectors(frame, features, keep=["position", "split", target]).checkpoint(eager=True)
@@ -78,17 +78,14 @@ def append_runs(spark: SparkSession, run_id: str, model_name: str, target: str,
     return folder
 
 
-def train_boosted_model(prep: Prepared, params: ML.BoostedParams | None = None, save_to: str | None = None):
+def train_boosted_model(prep: Prepared, params: BoostedParams | None = None, save_to: str | None = None):
     """Fit the boosted classifier; optionally save it and check that the reload predicts the same."""
-    params = params or ML.BoostedParams()
-    model = ML.fit_boosted(prep.part("train"), prep.part("validation"), params)
+    model = fit_boosted(prep.part("train"), prep.part("validation"), len(prep.classes), params)
     if save_to:
-        model.write().overwrite().save(save_to)
-        again = OneVsRestModel.load(save_to)
-        val = prep.part("validation")
-        a = model.transform(val).select("position", F.col("prediction").alias("a"))
-        b = again.transform(val).select("position", F.col("prediction").alias("b"))
-        if a.join(b, "position").where(F.col("a") != F.col("b")).count():
+        model.save(prep.spark, save_to)
+        again = BoostedModel.load(prep.spark, save_to)
+        val = prep.part("validation").select(model.probabilities("features").alias("a"), again.probabilities("features").alias("b"))
+        if val.where("a != b").count():
             raise RuntimeError("reloaded boosted model predicts differently")
     return model
 
@@ -110,7 +107,7 @@ def train_mlp_model(prep: Prepared, params: ML.MlpParams | None = None, save_to:
 
 def train_classifiers(spark: SparkSession, tables_dir: str, target: str = "category", boosted: bool = True,
                       mlp: bool = True, score_split: str = "validation", grid: dict | None = None,
-                      boosted_params: ML.BoostedParams | None = None,
+                      boosted_params: BoostedParams | None = None,
                       mlp_params: ML.MlpParams | None = None) -> DataFrame:
     """Train the enabled models and report per label on ``score_split``; save models and runs.
 
@@ -124,7 +121,7 @@ def train_classifiers(spark: SparkSession, tables_dir: str, target: str = "categ
     run_id = new_run_id()
     reports = []
     if boosted:
-        params = boosted_params or ML.BoostedParams()
+        params = boosted_params or BoostedParams()
         if grid is not None:
             _, params = tune(prep, grid)
         model = train_boosted_model(prep, params, save_to=f"{folder}/boosted_trees")
@@ -213,5 +210,5 @@ def grid_search(spark: SparkSession, tables_dir: str, grid: dict | None = None)
     prep = prepare(Tables(spark, tables_dir))
     table, best = tune(prep, grid)
     rows = table.collect()
-    ML.fit_boosted(prep.part("train"), prep.part("validation"), best)
+    fit_boosted(prep.part("train"), prep.part("validation"), len(prep.classes), best)
     return prep.spark.createDataFrame(rows, table.schema)

@@ -44,12 +44,14 @@ def read_requests(spark: SparkSession, path: str, schema: T.StructType = TICKET_
     lower = path.lower().rstrip("/")
     if lower.endswith(".parquet"):
         return spark.read.parquet(path)
-    if lower.endswith((".json", ".jsonl")):
+    if lower.endswith(".json"):
         return spark.read.schema(schema).option("multiLine", not _is_json_lines(spark, path)).json(path)
     if lower.endswith(".csv"):
         lists = {f.name: f.dataType for f in schema if isinstance(f.dataType, T.ArrayType)}
         flat = T.StructType([T.StructField(f.name, T.StringType() if f.name in lists else f.dataType) for f in schema])
-        rows = spark.read.schema(flat).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+        # An empty field is null and a quoted one an empty text; with Spark's own mark for null both would be null.
+        told_apart = {"nullValue": "\0", "emptyValue": ""}
+        rows = spark.read.schema(flat).options(header=True, multiLine=True, escape='"', **told_apart).csv(path)
         return rows.withColumns({name: F.from_json(name, kind) for name, kind in lists.items()}) if lists else rows
     raise ValueError(f"unsupported file type: {path}")
 
