@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,8 @@ SIZE = BANDS * ROWS
 SHINGLE, SIMILAR = 5, 0.8
 #: Samples that two documents must share to be compared in full: 3.8 deviations below 0.8.
 AGREE = round(SIZE * 0.8 - 3.8 * (SIZE * 0.16) ** 0.5)
-#: Documents of a band that are compared with as many others in a task, and pairs of them at a time.
-BLOCK, AT_ONCE = 1_000, 100_000
+#: Bytes of texts of a band that are compared with as many others in a task, and shingles at a time.
+BLOCK, ITEMS = 2 << 20, 4_096
 #: The share of documents from which on a shingle is common.
 COMMON = 1 / 200
 #: The least weight of a shingle. Lower ones would let a few changed words part the members of a
@@ -157,7 +156,7 @@ _sampler: list[Sampler] = []
 
 
 def signed(weights):
-    """(doc_id, text) to (doc_id, key of the whole text, samples); texts without words have no samples."""
+    """(doc_id, text) to (doc_id, bytes of the text, samples); texts without words have no samples."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not _sampler:
@@ -170,7 +169,7 @@ def signed(weights):
                 samples = _sampler[0].samples(key, weights.value.of(key, times), starts) if len(starts) else np.zeros((0, SIZE), np.int32)
                 has = np.bincount(text[starts], minlength=j - i) if len(starts) else np.zeros(j - i, int)
                 lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(has * SIZE)].astype(np.int32)), pa.array(samples.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), lists], names=["doc_id", "samples"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), pa.array(np.diff(at)), lists], names=["doc_id", "size", "samples"])
 
     return run
 
@@ -224,84 +223,113 @@ def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (a, b, same)], names=["a", "b", "agree"])
 
 
-def crossed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (cell, side, doc_id, root, number, samples) sorted by cell and side, to pairs (a, b, agree) of different roots.
+def alike(side: np.ndarray, docs: np.ndarray, roots: np.ndarray, doc: np.ndarray, key: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Links (2 x n) between documents of different groups, one for each two groups.
 
-    Side -1 meets side 1, and side 0 meets itself. ``number`` is that of the band; a pair counts only in
-    the first band that it shares.
+    ``doc``, ``key`` and ``weight`` list the shingles of all documents, a repeated one under a new key
+    each time, so what two documents share is a product of matrices. Side -1 meets side 1, and side 0
+    meets itself.
     """
-    held = None
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(5)]
-            columns.append(batch.column(5).flatten().to_numpy(zero_copy_only=False).reshape(-1, SIZE))
-            held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]
-        if held is None or not len(held[0]):
-            continue
-        cuts = np.flatnonzero(np.r_[True, held[0][1:] != held[0][:-1], True])
-        whole = len(held[0]) if batch is None else cuts[-2]  # the last cell may go on in the next batch
-        _, side, docs, roots, number, samples = (x[:whole] for x in held)
-        held = [x[whole:] for x in held]
-        cuts = cuts[cuts <= whole]
-        if len(cuts) < 2:
-            continue
-        sizes = np.diff(cuts)
-        end, row = np.repeat(cuts[1:], sizes), np.arange(whole)
-        start = np.where(side == 0, row + 1, np.repeat(cuts[:-1] + np.add.reduceat((side < 0).astype(np.int64), cuts[:-1]), sizes))
-        many = np.where(side > 0, 0, end - start)
-        upto = np.cumsum(many)
-        for n in range(0, int(upto[-1]), AT_ONCE):
-            pair = np.arange(n, min(n + AT_ONCE, int(upto[-1])))
-            i = np.searchsorted(upto, pair, "right")
-            j = start[i] + pair - (upto[i] - many[i])
-            apart = roots[i] != roots[j]
-            i, j = i[apart], j[apart]
-            same = samples[i] == samples[j]
-            agree = same.sum(1)
-            near = np.flatnonzero(agree >= AGREE)
-            near = near[same[near].reshape(-1, BANDS, ROWS).all(2).argmax(1) == number[i[near]]]
-            a, b = docs[i[near]], docs[j[near]]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), agree[near])], names=["a", "b", "agree"])
-
-
-def across(bands: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs (a, b, agree) that share a band and agree in enough samples, but are in different groups.
+    _, item, times = np.unique(key, return_inverse=True, return_counts=True)
+    total = np.bincount(doc, weight, len(docs))
+    common = np.cumsum(times > 1) - 1
+    width = int(common[-1]) + 1 if len(common) else 0
+    kept = np.flatnonzero(times[item] > 1)
+    kept = kept[np.argsort(common[item[kept]], kind="stable")]
+    column = common[item[kept]]
+    left, right = (np.flatnonzero(side <= 0), np.flatnonzero(side >= 0))
+    shared = np.zeros((len(left), len(right)))
+    for first in range(0, width, ITEMS):
+        some = slice(*np.searchsorted(column, [first, first + ITEMS]))
+        has = np.zeros((len(docs), min(ITEMS, width - first)))
+        has[doc[kept[some]], column[some] - first] = np.sqrt(weight[kept[some]])
+        shared += has[left] @ has[right].T
+    near = shared >= SIMILAR * (total[left][:, None] + total[right] - shared) - 1e-9
+    i, j = np.nonzero(near & (roots[left][:, None] != roots[right]))
+    i, j = left[i], right[j]
+    groups = np.stack([np.minimum(roots[i], roots[j]), np.maximum(roots[i], roots[j])])
+    one = np.unique(groups, axis=1, return_index=True)[1] if len(i) else i
+    return docs[np.stack([i[one], j[one]])]
+
+
+def crossed(weights):
+    """Rows (cell, side, doc_id, root, text) sorted by cell to links (a, b) between different groups."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, parts = None, []
+
+        def links() -> pa.RecordBatch:
+            side, docs, roots = (np.concatenate([p[k] for p in parts]) for k in range(3))
+            before = np.cumsum([0, *(len(p[1]) for p in parts)])
+            doc = np.concatenate([p[3] + n for p, n in zip(parts, before)])
+            a, b = alike(side, docs, roots, doc, *(np.concatenate([p[k] for p in parts]) for k in (4, 5)))
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+        for batch in batches:
+            cells, sides, docs, roots = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
+            buf, off = ta.flat(batch.column(4))
+            for i, j, some, at in ta.pieces(buf, off):
+                text, key, times = shingled(some, at)
+                weight = weights.value.of(key, np.ones(len(key)))
+                number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                text, weight = np.repeat(text, times), np.repeat(weight, times)
+                key = ta.mix(np.repeat(key, times) + number.astype(U64))
+                cuts = np.flatnonzero(np.r_[True, cells[i + 1: j] != cells[i: j - 1], True]) + i
+                at = np.searchsorted(text, cuts - i)
+                for s, e, p, q in zip(cuts.tolist(), cuts[1:].tolist(), at.tolist(), at[1:].tolist()):
+                    if cells[s] != cell and parts:
+                        yield links()
+                        parts = []
+                    cell = cells[s]
+                    parts.append((sides[s:e], docs[s:e], roots[s:e], text[p:q] + i - s, key[p:q], weight[p:q]))
+        if parts:
+            yield links()
+
+    return run
+
+
+def across(bands: DataFrame, roots: DataFrame, texts: DataFrame, weights) -> DataFrame:
+    """Links (a, b) between documents that share a band but are in different groups.
 
     The largest group of a band isn't compared with itself: its documents meet only the others. Both
-    are dealt into blocks, and each two blocks that meet are a cell, so a large band has many tasks.
+    are dealt into blocks of limited size, and each two blocks that meet are a cell, so a large band
+    has many tasks. Each cell gets its texts once, however many pairs they make.
     """
-    members = bands.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"))
-    blocks = lambda n: F.ceil(n / F.lit(BLOCK))
+    members = bands.drop("samples").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    sizes = sizes.groupBy("band").agg(F.max(F.struct("n", "root", "size")).alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    blocks = lambda size: F.ceil(size / F.lit(BLOCK))
     # A band of two has been compared.
-    mixed = sizes.where("n > 2 and n > most.n").select("band", F.col("most.root").alias("host"), blocks(F.col("n") - F.col("most.n")).alias("others"), blocks(F.col("most.n")).alias("hosts"))
+    mixed = sizes.where("n > 2 and n > most.n").select("band", F.col("most.root").alias("host"), blocks(F.col("size") - F.col("most.size")).alias("others"), blocks(F.col("most.size")).alias("hosts"))
     spread, guest = F.xxhash64("doc_id", "band"), F.col("root") != F.col("host")
     dealt = members.join(mixed, "band").withColumn("block", F.when(guest, F.pmod(spread, "others")).otherwise(F.col("others") + F.pmod(spread, "hosts")))
     meets = F.sequence(F.lit(0).cast("long"), F.when(guest, F.col("others") + F.col("hosts")).otherwise(F.col("others")) - 1)
     dealt = dealt.withColumn("other", F.explode(meets))
-    cells = dealt.select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "doc_id", "root", "number", "samples")
-    return cells.repartition("cell").sortWithinPartitions("cell", "side").mapInArrow(crossed, "a long, b long, agree long")
+    cells = dealt.select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "doc_id", "root")
+    involved = texts.join(cells.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = cells.join(involved, "doc_id").select("cell", "side", "doc_id", "root", "text")
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(crossed(weights), "a long, b long")
 
 
 def compared(weights):
     """(a, b, text of a, text of b) to the pairs whose weighted Jaccard similarity is high enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = []
-            for column in (2, 3):
-                buf, off = ta.flat(batch.column(column))
-                parts = [(t + i, k, n) for i, _, some, at in ta.pieces(buf, off) for t, k, n in [shingled(some, at)]]
-                pair, key, times = (np.concatenate(x) for x in zip(*parts))
-                sides.append((pair, key, weights.value.of(key, times)))
-            pair, key, weight = (np.concatenate(x) for x in zip(*sides))
-            order = np.lexsort((key, pair))
-            pair, key, weight = pair[order], key[order], weight[order]
-            both = np.flatnonzero((key[1:] == key[:-1]) & (pair[1:] == pair[:-1]))
-            shared = np.bincount(pair[both], np.minimum(weight[both], weight[both + 1]), batch.num_rows)
-            total = np.bincount(pair, weight, batch.num_rows) - shared
-            keep = pa.array(shared >= SIMILAR * total - 1e-9)
-            yield pa.RecordBatch.from_arrays([batch.column(i).filter(keep) for i in (0, 1)], names=["a", "b"])
+        for whole in batches:
+            both = [ta.flat(whole.column(k)) for k in (2, 3)]
+            for i, j, _, _ in ta.pieces(both[0][0][:0], both[0][1] + both[1][1]):
+                sides = []
+                for buf, off in both:
+                    pair, key, times = shingled(buf[off[i]: off[j]], off[i: j + 1] - off[i])
+                    sides.append((pair, key, weights.value.of(key, times)))
+                pair, key, weight = (np.concatenate(x) for x in zip(*sides))
+                order = np.lexsort((key, pair))
+                pair, key, weight = pair[order], key[order], weight[order]
+                same = np.flatnonzero((key[1:] == key[:-1]) & (pair[1:] == pair[:-1]))
+                shared = np.bincount(pair[same], np.minimum(weight[same], weight[same + 1]), j - i)
+                total = np.bincount(pair, weight, j - i) - shared
+                keep = pa.array(shared >= SIMILAR * total - 1e-9)
+                yield pa.RecordBatch.from_arrays([whole.column(k).slice(i, j - i).filter(keep) for k in (0, 1)], names=["a", "b"])
 
     return run
 
@@ -338,11 +366,11 @@ def near_copies(documents: DataFrame) -> DataFrame:
     whole = saved(texts.select("doc_id", *digest))
     first = saved(whole.groupBy("h", "c", "n").agg(F.min("doc_id").alias("copy_of")))
     weights = spark.sparkContext.broadcast(common_weights(texts))
-    samples = texts.mapInArrow(signed(weights), "doc_id long, samples array<int>").where(F.size("samples") > 0)
+    samples = texts.mapInArrow(signed(weights), "doc_id long, size long, samples array<int>").where(F.size("samples") > 0)
     samples = saved(samples.join(first.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
     keys = F.array(*[F.xxhash64(F.lit(b), F.slice("samples", b * ROWS + 1, ROWS)) for b in range(BANDS)])
-    bands = samples.select(F.posexplode(keys).alias("number", "band"), "doc_id", "samples")
+    bands = samples.select(F.posexplode(keys).alias("number", "band"), "doc_id", "size", "samples").drop("number")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     bands = bands.join(shared, "band")
     ordered = bands.select("band", "doc_id", "samples").repartition("band").sortWithinPartitions("band", F.xxhash64("band", "doc_id"))
@@ -354,22 +382,18 @@ def near_copies(documents: DataFrame) -> DataFrame:
         left, right = (some.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
         return saved(chosen.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compared(weights), "a long, b long"))
 
-    def extended(links: DataFrame | None, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Links and groups after the best pair of each document, and then all pairs that could still join two groups."""
-        best = pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", -F.col("a"))).alias("a")).select("a", "b")
-        links = verified(best) if links is None else links.union(verified(best))
-        roots = components(links)
-        root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-        rest = pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
-        rest = saved(rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-        links = links.union(verified(rest))
-        return links, components(links)
-
-    # Leaders join most groups with few pairs. Then whatever still stands apart is compared with all it may resemble.
-    links, roots = extended(None, pairs)
-    further = saved(across(bands, roots).join(pairs, ["a", "b"], "left_anti"))
+    # Leaders join most groups with few pairs, first the best pair of each document. Then whatever still
+    # stands apart is compared with all it shares a band with.
+    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", -F.col("a"))).alias("a")).select("a", "b")
+    links = verified(best)
+    roots = components(links)
+    root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    rest = pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
+    links = links.union(verified(saved(rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))))
+    roots = components(links)
+    further = saved(across(bands, roots, texts, weights))
     if further.take(1):
-        _, roots = extended(links, further)
+        roots = components(links.union(further))
 
     found = whole.join(first, ["h", "c", "n"]).select("doc_id", "copy_of").join(roots.withColumnRenamed("node", "copy_of"), "copy_of", "left")
     found = found.select("doc_id", "copy_of", F.coalesce("root", "copy_of").alias("group_id"))
