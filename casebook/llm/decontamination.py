@@ -173,10 +173,11 @@ def cutter(carry: int):
 
 def cut_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The same documents with every benchmark passage cut out of their texts; order of columns kept."""
-    found = find_passages(documents, benchmark, length)
+    names = {c: f"{c} of the document" for c in ("n_words", "hit", "items") if c in documents.columns}
+    found = find_passages(documents.withColumnsRenamed(names), benchmark, length)
     carry = found.columns.index("text")
     schema = found.select(*found.columns[: carry + 1]).schema
-    return found.mapInArrow(cutter(carry), schema).select(*[c for c in documents.columns if c in schema.names])
+    return found.mapInArrow(cutter(carry), schema).withColumnsRenamed({new: old for old, new in names.items()}).select(*documents.columns)
 
 
 def contamination(spark: SparkSession, tables: str) -> DataFrame:

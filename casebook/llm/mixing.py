@@ -100,9 +100,9 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     Documents without words weigh nothing and stay.
     """
     times = mix_sources(documents).groupBy("doc_id").agg(F.coalesce(F.round(F.sum("taken") / F.when(F.sum("size") > 0, F.sum("size"))), F.lit(1)).cast("int").alias("times"))
-    same = documents["doc_id"].eqNullSafe(times["doc_id"])
-    taken = documents.join(times, same).where("times > 0").select(*[documents[c] for c in documents.columns], "times")
-    return taken.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*documents.columns)
+    whole = documents.select(F.struct("*").alias("row"))  # its columns can have any names
+    taken = whole.join(times, F.col("row.doc_id").eqNullSafe(F.col("doc_id"))).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

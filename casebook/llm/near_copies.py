@@ -306,8 +306,7 @@ def across(bands: DataFrame, roots: DataFrame, texts: DataFrame, weights) -> Dat
     meets = F.sequence(F.lit(0).cast("long"), F.when(guest, F.col("others") + F.col("hosts")).otherwise(F.col("others")) - 1)
     dealt = dealt.withColumn("other", F.explode(meets))
     cells = dealt.select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "doc_id", "root")
-    involved = texts.join(cells.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    rows = cells.join(involved, "doc_id").select("cell", "side", "doc_id", "root", "text")
+    rows = cells.join(texts, "doc_id").select("cell", "side", "doc_id", "root", "text")
     return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(crossed(weights), "a long, b long")
 
 
@@ -376,9 +375,10 @@ def near_copies(documents: DataFrame) -> DataFrame:
     ordered = bands.select("band", "doc_id", "samples").repartition("band").sortWithinPartitions("band", F.xxhash64("band", "doc_id"))
     pairs = saved(ordered.mapInArrow(paired, "a long, b long, agree long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agree").distinct())
 
+    # Only documents that share a band can be linked; their texts are looked up once.
+    some = saved(texts.join(bands.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
     def verified(chosen: DataFrame) -> DataFrame:
-        involved = chosen.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        some = saved(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
         left, right = (some.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
         return saved(chosen.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compared(weights), "a long, b long"))
 
@@ -391,7 +391,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     rest = pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
     links = links.union(verified(saved(rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))))
     roots = components(links)
-    further = saved(across(bands, roots, texts, weights))
+    further = saved(across(bands, roots, some, weights))
     if further.take(1):
         roots = components(links.union(further))
 

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 import corpus_pipeline
 from casebook.llm.decontamination import find_passages
 
@@ -33,3 +34,12 @@ def test_odd_documents(spark, data_root):
 
 def test_run_ends_in_shards(spark, small):
     assert {"doc_id", "shard", "slot"} <= set(corpus_pipeline.run(spark, small).columns)
+
+
+def test_stages_keep_columns_of_any_name(spark, small):
+    names = ["label", "times", "items", "hit", "n_words", "root", "size", "score", "row"]
+    docs = spark.read.parquet(f"{small}/documents.parquet").withColumns({c: F.lit(c) for c in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, small)
+        assert got.columns == docs.columns and got.count() > 0, name
+        assert tuple(got.select(*names).distinct().first()) == tuple(names), name
