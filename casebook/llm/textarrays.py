@@ -9,7 +9,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 #: A piece of a batch that is hashed at once holds about so many bytes, or one longer text.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 #: Bytes that end a word where words are runs of anything but white space.
