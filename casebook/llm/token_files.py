@@ -110,13 +110,14 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | Path, end:
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The written documents with ``start``, the number of ids in all documents before each one.
 
-    Only the counts are read to place documents; ``tokens`` is read when it is asked for.
+    Only the counts are read to place documents; ``tokens`` is read when it is asked for. The offsets
+    are broadcast, as they have one row for each written part, and so the tokens are not shuffled.
     """
     rows = spark.read.schema(TOKENS).parquet(folder)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each written part
     sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     offsets = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
-    return rows.join(offsets, "part").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "tokens")
+    return rows.join(F.broadcast(offsets), "part").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "tokens")
 
 
 def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
