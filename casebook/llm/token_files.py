@@ -33,6 +33,8 @@ FILE_FORMAT = {
 TOKENS = "doc_id long, part int, before long, n_tokens long, tokens array<int>"
 #: Words whose ids a Python worker remembers.
 MOST_WORDS = 500_000
+#: New words that are encoded in one call; longer calls take more time for each word.
+LEARN_TOGETHER = 500
 
 _models: dict[int, tuple] = {}
 
@@ -49,25 +51,32 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: list[bytes]) -> None:
-        for i in range(0, len(words), 4000):
-            some = [w.decode() for w in words[i: i + 4000]]
+        for i in range(0, len(words), LEARN_TOGETHER):
+            some = [w.decode() for w in words[i: i + LEARN_TOGETHER]]
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             starts = np.cumsum([0, *(len(w) + 1 for w in some)])
             at = np.array([a for a, _ in found.offsets], np.int64)
             cuts = np.searchsorted(at, starts).tolist()
             ids = np.array(found.ids, "<u4").tobytes()
-            self.known.update((w, ids[4 * a: 4 * b]) for w, a, b in zip(words[i: i + 4000], cuts, cuts[1:]))
+            self.known.update((w, ids[4 * a: 4 * b]) for w, a, b in zip(words[i: i + LEARN_TOGETHER], cuts, cuts[1:]))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
+        """Little-endian 32-bit ids of each text.
+
+        When half of the store is full, its words become the older half; those that occur again
+        move back, so frequent words are kept and rare ones are forgotten.
+        """
         split = [t.split() for t in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-            new = set().union(*split)
-        self.learn(list(new))
+        words = set().union(*split)
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > MOST_WORDS // 2:
+            self.older, self.known, new = self.known, {}, words
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        self.learn(list(new - again))
         get = self.known.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
