@@ -1,41 +1,12 @@
-"""Multiclass classifiers: what boosted trees predict, and a one-hidden-layer network on MLlib.
-
-* Network: ``MultilayerPerceptronClassifier`` with ``[d, 128, k]`` layers on
-  standardised features; ``early_stopping`` trains it epoch by epoch,
-  warm-started from the previous weights, and keeps the best epoch by
-  validation cross-entropy.
-"""
+"""Multiclass classifiers: what boosted trees and the network predict, and when the network's training stops."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.ml.boosting import BoostedModel
-
-
-@dataclass
-class MlpParams:
-    hidden: int = 128
-    epochs: int = 1
-    batch_size: int = 1024
-    seed: int = 42
-    patience: int = 5
-    min_delta: float = 1e-6
-    extra: dict = field(default_factory=dict)
-
-
-def _check_inputs(train: DataFrame, validation: DataFrame | None = None) -> None:
-    if train.isEmpty():
-        raise ValueError("empty training data")
-    if validation is not None and validation.isEmpty():
-        raise ValueError("empty validation data")
+from casebook.ml.network import Network, NetworkParams, Training
 
 
 def boosted_probabilities(model: BoostedModel | None, df: DataFrame, classes: list[str]) -> DataFrame:
@@ -54,35 +25,18 @@ def label_of(index: Column, classes: list[str]) -> Column:
     return F.element_at(F.array(*[F.lit(c) for c in classes]), index.cast("int") + 1)
 
 
-def mlp_pipeline(width: int, classes: int, p: MlpParams, max_iter: int, initial_weights=None) -> Pipeline:
-    mlp = MultilayerPerceptronClassifier(
-        layers=[width, p.hidden, classes], maxIter=max_iter, blockSize=p.batch_size, seed=p.seed,
-        featuresCol="scaled", labelCol="label")
-    if initial_weights is not None:
-        mlp = mlp.setInitialWeights(initial_weights)
-    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True)
-    return Pipeline(stages=[scaler, mlp])
-
-
-def fit_mlp(train: DataFrame, width: int, classes: int, p: MlpParams | None = None,
-            max_iter: int | None = None, initial_weights=None) -> PipelineModel:
-    p = p or MlpParams()
-    _check_inputs(train)
-    return mlp_pipeline(width, classes, p, max_iter or p.epochs, initial_weights).fit(train)
-
-
-def mlp_outputs(model: PipelineModel | None, df: DataFrame, classes: list[str]) -> DataFrame:
-    """Adds ``logits`` (raw class scores), ``probabilities`` and ``predicted_label``.
+def network_outputs(model: Network | None, df: DataFrame, classes: list[str]) -> DataFrame:
+    """Adds ``logits`` (raw class scores), ``probabilities``, ``prediction`` and ``predicted_label``.
 
     Ties in the largest score go to the lower class index.
     """
     if model is None:
         raise ValueError("the network is not trained")
-    scored = model.transform(df)
-    logits = vector_to_array(F.col("rawPrediction"))
-    best = F.array_position(logits, F.array_max(logits)) - 1
-    return (scored.withColumn("logits", logits)
-            .withColumn("probabilities", vector_to_array(F.col("probability")))
+    scored = df.withColumn("logits", model.logits("features"))
+    powers = F.transform("logits", lambda x: F.exp(x - F.array_max("logits")))
+    total = F.aggregate(powers, F.lit(0.0), lambda a, x: a + x)
+    best = F.array_position("logits", F.array_max("logits")) - 1
+    return (scored.withColumn("probabilities", F.transform(powers, lambda x: x / total))
             .withColumn("prediction", best.cast("double"))
             .withColumn("predicted_label", label_of(best, classes)))
 
@@ -96,21 +50,22 @@ def cross_entropy(df: DataFrame, eps: float = 1e-15) -> DataFrame:
                   F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
 
 
-def early_stopping(train: DataFrame, validation: DataFrame, width: int, classes: list[str],
-                   p: MlpParams | None = None) -> tuple[PipelineModel, list[dict]]:
+def early_stopping(train: DataFrame, validation: DataFrame, classes: list[str],
+                   p: NetworkParams | None = None) -> tuple[Network, list[dict]]:
     """Train epoch by epoch; keep the weights of the best validation loss.
 
     An epoch improves when its loss is below the best so far by more than
     ``min_delta``; training stops after ``patience`` epochs in a row without
     improvement, or after ``epochs``.
     """
-    p = p or MlpParams()
-    _check_inputs(train, validation)
-    best_loss, best_model, weights, misses, rows = None, None, None, 0, []
+    p = p or NetworkParams()
+    if validation.isEmpty():
+        raise ValueError("empty validation data")
+    training = Training(train, len(classes), p)
+    best_loss, best_model, misses, rows = None, None, 0, []
     for epoch in range(1, p.epochs + 1):
-        model = fit_mlp(train, width, len(classes), p, max_iter=1, initial_weights=weights)
-        weights = model.stages[-1].weights
-        m = cross_entropy(mlp_outputs(model, validation, classes)).first()
+        model = training.epoch()
+        m = cross_entropy(network_outputs(model, validation, classes)).first()
         improved = best_loss is None or m["loss"] < best_loss - p.min_delta
         rows.append({"epoch": epoch, "val_loss": float(m["loss"]), "val_accuracy": float(m["accuracy"]),
                      "improved": bool(improved), "kept": False})
@@ -120,6 +75,7 @@ def early_stopping(train: DataFrame, validation: DataFrame, width: int, classes:
             misses += 1
             if misses >= p.patience:
                 break
+    training.close()
     kept = max(r["epoch"] for r in rows if r["improved"])
     for r in rows:
         r["kept"] = r["epoch"] == kept

@@ -13,12 +13,12 @@ import json
 from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.ml import models as ML
 from casebook.ml.boosting import BoostedModel, BoostedParams, fit_boosted
+from casebook.ml.network import Network, NetworkParams
 from casebook.ml.tuning import grid_search as run_grid_search
 from casebook.operators import ordering as O
 from casebook.operators.evaluation import report_per_label
@@ -90,17 +90,14 @@ def train_boosted_model(prep: Prepared, params: BoostedParams | None = None, sav
     return model
 
 
-def train_mlp_model(prep: Prepared, params: ML.MlpParams | None = None, save_to: str | None = None):
-    params = params or ML.MlpParams()
-    model, history = ML.early_stopping(prep.part("train"), prep.part("validation"), prep.features.width,
-                                       prep.classes, params)
+def train_mlp_model(prep: Prepared, params: NetworkParams | None = None, save_to: str | None = None):
+    params = params or NetworkParams()
+    model, history = ML.early_stopping(prep.part("train"), prep.part("validation"), prep.classes, params)
     if save_to:
-        model.write().overwrite().save(save_to)
-        again = PipelineModel.load(save_to)
-        val = prep.part("validation")
-        a = model.transform(val).select("position", F.col("prediction").alias("a"))
-        b = again.transform(val).select("position", F.col("prediction").alias("b"))
-        if a.join(b, "position").where(F.col("a") != F.col("b")).count():
+        model.save(prep.spark, save_to)
+        again = Network.load(prep.spark, save_to)
+        val = prep.part("validation").select(model.logits("features").alias("a"), again.logits("features").alias("b"))
+        if val.where("a != b").count():
             raise RuntimeError("reloaded network predicts differently")
     return model, history
 
@@ -108,7 +105,7 @@ def train_mlp_model(prep: Prepared, params: ML.MlpParams | None = None, save_to:
 def train_classifiers(spark: SparkSession, tables_dir: str, target: str = "category", boosted: bool = True,
                       mlp: bool = True, score_split: str = "validation", grid: dict | None = None,
                       boosted_params: BoostedParams | None = None,
-                      mlp_params: ML.MlpParams | None = None) -> DataFrame:
+                      mlp_params: NetworkParams | None = None) -> DataFrame:
     """Train the enabled models and report per label on ``score_split``; save models and runs.
 
     With ``grid`` the boosted settings are tuned first (see ``grid_search``).
@@ -130,9 +127,9 @@ def train_classifiers(spark: SparkSession, tables_dir: str, target: str = "categ
         append_runs(t.spark, run_id, "boosted_trees", target, score_split, asdict(params), rep)
         reports.append(rep)
     if mlp:
-        params = mlp_params or ML.MlpParams()
+        params = mlp_params or NetworkParams()
         model, _ = train_mlp_model(prep, params, save_to=f"{folder}/mlp")
-        scored = ML.mlp_outputs(model, prep.part(score_split), prep.classes)
+        scored = ML.network_outputs(model, prep.part(score_split), prep.classes)
         rep = _report(scored, target, "mlp")
         append_runs(t.spark, run_id, "mlp", target, score_split, asdict(params), rep)
         reports.append(rep)
@@ -177,15 +174,14 @@ def train_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_mlp(spark: SparkSession, tables_dir: str, epochs: int = 1) -> DataFrame:
     prep = prepare(Tables(spark, tables_dir))
     folder = new_run_folder(prep.spark, "mlp")
-    model, _ = train_mlp_model(prep, ML.MlpParams(epochs=epochs), save_to=f"{folder}/model")
-    rep = _report(ML.mlp_outputs(model, prep.part("validation"), prep.classes), prep.target)
+    model, _ = train_mlp_model(prep, NetworkParams(epochs=epochs), save_to=f"{folder}/model")
+    rep = _report(ML.network_outputs(model, prep.part("validation"), prep.classes), prep.target)
     return prep.spark.createDataFrame(rep.collect(), rep.schema)
 
 
 def early_stopping(spark: SparkSession, tables_dir: str, epochs: int = 1) -> DataFrame:
     prep = prepare(Tables(spark, tables_dir))
-    _, history = ML.early_stopping(prep.part("train"), prep.part("validation"), prep.features.width,
-                                   prep.classes, ML.MlpParams(epochs=epochs))
+    _, history = ML.early_stopping(prep.part("train"), prep.part("validation"), prep.classes, NetworkParams(epochs=epochs))
     return prep.spark.createDataFrame(
         [(r["epoch"], r["val_loss"], r["val_accuracy"], r["improved"], r["kept"]) for r in history],
         "epoch int, val_loss double, val_accuracy double, improved boolean, kept boolean")
@@ -201,7 +197,7 @@ def predict_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = prepare(Tables(spark, tables_dir))
     model, _ = train_mlp_model(prep)
-    scored = ML.mlp_outputs(model, prep.part("validation"), prep.classes)
+    scored = ML.network_outputs(model, prep.part("validation"), prep.classes)
     return scored.select("position", "predicted_label", "logits")
 
 

@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 
 from casebook.ml import boosting as B
 from casebook.ml import models as ML
+from casebook.ml import network as N
 from casebook.ml.tuning import grid_search
 from casebook.plans.common import Tables
 from casebook.plans.training_jobs import prepare
@@ -107,17 +108,72 @@ def test_triage_uses_only_what_is_known_on_arrival(spark, small, tmp_path):
     assert all(0 < r.confidence <= 1 for r in got.values())
 
 
+def test_gradient_equals_small_differences():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(20, 4)), rng.integers(0, 3, 20)
+    net = N.Network.start(x.mean(0), x.std(0), 3, N.NetworkParams(hidden=6))
+    kept = (rng.random((20, 6)) >= 0.3) / 0.7
+
+    def loss() -> float:
+        hidden = np.maximum(net.scaled(x) @ net.into + net.into_bias, 0) * kept
+        return -np.log(B.softmax(hidden @ net.out + net.out_bias)[np.arange(20), y]).sum()
+
+    for weight, gradient in zip(net.weights, net.gradient(x, y, kept)):
+        for at in np.ndindex(weight.shape):
+            before = weight[at]
+            weight[at] = before + 1e-6
+            more = loss()
+            weight[at] = before - 1e-6
+            less = loss()
+            weight[at] = before
+            assert math.isclose((more - less) / 2e-6, gradient[at], rel_tol=1e-4, abs_tol=1e-5)
+
+
+def test_steps_add_up_gradients_of_all_tasks(rows, monkeypatch):
+    params = N.NetworkParams(hidden=8, batch_size=900 * N.BATCH_BLOCKS, learning_rate=0.01, dropout=0.0)
+    one = N.Training(rows, 3, params).epoch()
+    monkeypatch.setattr(N, "TASK_ROWS", 200)
+    many = N.Training(rows, 3, params)
+    assert len(many.sizes) > 1 and sum(many.sizes.values()) == 900
+    assert all(np.allclose(a, b, atol=1e-9) for a, b in zip(one.weights, many.epoch().weights))
+
+
+def test_network_learns_and_reloads(spark, rows, tmp_path):
+    train, held = rows.where("fold > 0"), rows.where("fold = 0")
+    params = N.NetworkParams(hidden=16, epochs=12, batch_size=128, learning_rate=0.02)
+    net, history = ML.early_stopping(train, held, ["a", "b", "c"], params)
+    scored = ML.network_outputs(net, held, ["a", "b", "c"]).collect()
+    loss = -np.mean([math.log(r.probabilities[int(r.label)]) for r in scored])
+    assert math.isclose(loss, next(h["val_loss"] for h in history if h["kept"]), rel_tol=1e-9)
+    right = np.mean([r.predicted_label == "abc"[int(r.label)] for r in scored])
+    assert right > 0.75 > np.bincount([int(r.label) for r in scored]).max() / len(scored)
+    net.save(spark, str(tmp_path / "net"))
+    again = ML.network_outputs(N.Network.load(spark, str(tmp_path / "net")), held, ["a", "b", "c"]).collect()
+    assert [r.logits for r in again] == [r.logits for r in scored]
+
+
+def test_network_refuses_wrong_input(rows):
+    with pytest.raises(ValueError, match="empty training"):
+        ML.early_stopping(rows.limit(0), rows, ["a", "b", "c"])
+    with pytest.raises(ValueError, match="empty validation"):
+        ML.early_stopping(rows, rows.limit(0), ["a", "b", "c"])
+    with pytest.raises(ValueError, match="labels"):
+        ML.early_stopping(rows, rows, ["a", "b"])
+    with pytest.raises(ValueError, match="not trained"):
+        ML.network_outputs(None, rows, ["a", "b", "c"])
+
+
 def test_network_keeps_its_best_epoch(spark, small):
     prep = prepare(Tables(spark, small))
     parts = {r["split"]: r["count"] for r in prep.vectors.groupBy("split").count().collect()}
     assert parts["train"] > parts["validation"] > 0 and parts["test"] > 0
     assert prep.vectors.first()["features"].size == prep.features.width
-    net, history = ML.early_stopping(prep.part("train"), prep.part("validation"), prep.features.width,
-                                     prep.classes, ML.MlpParams(epochs=3, patience=5))
+    net, history = ML.early_stopping(prep.part("train"), prep.part("validation"), prep.classes,
+                                     N.NetworkParams(epochs=3, patience=5))
     assert history[0]["improved"] and [h["epoch"] for h in history] == list(range(1, len(history) + 1))
     assert sum(h["kept"] for h in history) == 1
     assert all(math.isfinite(h["val_loss"]) for h in history)
-    out = ML.mlp_outputs(net, prep.part("validation"), prep.classes).select("logits", "predicted_label").collect()
+    out = ML.network_outputs(net, prep.part("validation"), prep.classes).select("logits", "predicted_label").collect()
     for r in out:
         best = max(range(len(r["logits"])), key=lambda i: (r["logits"][i], -i))
         assert r["predicted_label"] == prep.classes[best]
