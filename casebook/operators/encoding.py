@@ -2,8 +2,9 @@
 
 A dictionary lists a column's distinct non-null values in order of first
 appearance in creation order, so indices do not depend on how rows happen to
-be partitioned. Dictionaries are small (one row per distinct value) and are
-checked for size before they are brought to the driver or broadcast.
+be partitioned. A dictionary may be as large as its table: ``look_up`` joins
+rows with it by value. Only feature vectors, whose width it sets, need it on
+the driver, after a check of its size.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from casebook.contract import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGETS, domain_text
+from casebook.operators.ordering import with_global_position
 
 UNKNOWN = "unknown"
 MAX_DICTIONARY_ROWS = 1_000_000
+#: Values that make up at least one in this many are broadcast, so there are at most as many of them.
+FREQUENT = 100_000
 DICTIONARY_COLUMNS = CATEGORICAL_FEATURES + TARGETS
 
 # Creation order as one sortable key: created_at ascending with nulls last,
@@ -29,30 +33,57 @@ def first_seen_key() -> Column:
 
 
 def category_dictionary(df: DataFrame, columns: list[str] | None = None, needs_unknown: bool = False) -> DataFrame:
-    """Per column and distinct value: ``index`` by first appearance and ``num_classes``.
+    """Per column and distinct value: ``index`` by first appearance, ``num_classes`` and its number of ``rows``.
 
     Values compare exactly (integers as decimal text). ``needs_unknown``
     appends ``unknown`` as the last index where it is not already a value.
     The first appearance is a ``min`` aggregate per (column, value), combined
-    map-side, so no column's rows meet in one task.
+    map-side, and values are numbered by ranges, so neither a column's rows
+    nor its values meet in one task.
     """
     columns = DICTIONARY_COLUMNS if columns is None else columns
     long = df.select(first_seen_key().alias("k"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), domain_text(c).alias("value")) for c in columns
     ])).alias("cv")).select("k", "cv.column", "cv.value").where(F.col("value").isNotNull())
-    firsts = long.groupBy("column", "value").agg(F.min("k").alias("k"))
-    indexed = firsts.select(
-        "column", "value",
-        (F.row_number().over(Window.partitionBy("column").orderBy("k", "value")) - 1).cast("int").alias("index"),
-    )
-    if needs_unknown:
-        extra = (indexed.groupBy("column")
-                 .agg(F.max((F.col("value") == UNKNOWN).cast("int")).alias("has"),
-                      F.count(F.lit(1)).cast("int").alias("n"))
-                 .where(F.col("has") == 0)
-                 .select("column", F.lit(UNKNOWN).alias("value"), F.col("n").alias("index")))
-        indexed = indexed.unionByName(extra)
-    return indexed.withColumn("num_classes", F.count(F.lit(1)).over(Window.partitionBy("column")).cast("int"))
+    firsts = long.groupBy("column", "value").agg(F.min("k").alias("k"), F.count(F.lit(1)).alias("rows"))
+    placed = with_global_position(firsts, [F.col("column"), F.col("k"), F.col("value")])
+    extra = F.max((F.col("value") == UNKNOWN).cast("int")) == 0 if needs_unknown else F.lit(False)
+    blocks = placed.groupBy("column").agg(
+        F.min("position").alias("first"), F.count(F.lit(1)).cast("int").alias("n"), extra.alias("extra"))
+    classes = (F.col("n") + F.col("extra").cast("int")).alias("num_classes")
+    indexed = placed.join(F.broadcast(blocks), "column").select(  # one row for each column
+        "column", "value", (F.col("position") - F.col("first")).cast("int").alias("index"), classes, "rows")
+    if not needs_unknown:
+        return indexed
+    return indexed.union(blocks.where("extra").select(
+        "column", F.lit(UNKNOWN), "n", classes, F.lit(0).cast("long")))
+
+
+def look_up(rows: DataFrame, dictionary: DataFrame, entry: str) -> DataFrame:
+    """Add the dictionary's ``entry`` for each row's ``column`` and ``value``; null where it has none.
+
+    Frequent values are looked up in a broadcast table of at most ``FREQUENT`` rows, so they burden
+    no single task; only rows with other values are shuffled to meet theirs.
+    """
+    total = dictionary.agg(F.sum("rows")).first()[0] or 0
+    frequent = F.col("rows") * FREQUENT >= total
+    keys = ["column", "value"]
+    near = dictionary.where(frequent).select(*keys, entry)
+    rare = dictionary.where(~frequent).select(*keys, entry)
+    found = rows.join(F.broadcast(near), keys, "left")
+    if rare.isEmpty():
+        return found
+    missed = F.col(entry).isNull() & F.col("value").isNotNull()
+    return found.where(~missed).unionByName(found.where(missed).drop(entry).join(rare, keys, "left"))
+
+
+def with_slots(dictionary: DataFrame) -> DataFrame:
+    """Add ``slot``: the columns' blocks of values laid end to end, in alphabetical order of the columns."""
+    earlier = Window.orderBy("column").rowsBetween(Window.unboundedPreceding, -1)  # one row for each column
+    offsets = dictionary.groupBy("column").agg(F.max("num_classes").alias("n")).select(
+        "column", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    return dictionary.join(F.broadcast(offsets), "column").withColumn(
+        "slot", (F.col("offset") + F.col("index")).cast("int")).drop("offset")
 
 
 def collect_dictionaries(dictionary: DataFrame, limit: int = MAX_DICTIONARY_ROWS) -> dict[str, list[str]]:

@@ -13,7 +13,7 @@ from casebook.operators import encoding as E
 from casebook.operators import features as FT
 from casebook.operators import ordering as O
 from casebook.operators import tfidf as TF
-from casebook.operators.quality import checked_lookup, clean_dataset
+from casebook.operators.quality import clean_dataset
 from casebook.plans.common import Tables
 from casebook.session import spread
 
@@ -75,46 +75,36 @@ def category_dictionary(spark: SparkSession, tables_dir: str, needs_unknown: boo
         "column", "value", "index", "num_classes")
 
 
-def _long_categoricals(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*KEY, F.explode(F.array(*[
+def _long_categoricals(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    return df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), domain_text(c).alias("value")) for c in columns])).alias("cv")
-    ).select(*KEY, "cv.column", "cv.value")
+    ).select(*keys, "cv.column", "cv.value")
 
 
 def encode_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dictionary index per row and categorical column (plus the label); a broadcast join
-    against the dictionary, whose size is checked first."""
+    """Dictionary index per row and categorical column, plus the label."""
     t = Tables(spark, tables_dir)
     cols = CATEGORICAL_FEATURES + ["category"]
-    dictionary = E.category_dictionary(t.requests, cols).select("column", "value", "index")
-    long = _long_categoricals(t.requests, cols)
-    joined = long.join(checked_lookup(dictionary, "dictionary", E.MAX_DICTIONARY_ROWS), ["column", "value"], "left")
-    return joined.select(*KEY, "column", "index")
+    long = _long_categoricals(t.requests, KEY, cols)
+    return E.look_up(long, E.category_dictionary(t.requests, cols), "index").select(*KEY, "column", "index")
 
 
 def encode_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The set slot of each one-hot block per row; blocks in alphabetical column order."""
     t = Tables(spark, tables_dir)
-    dicts = E.collect_dictionaries(E.category_dictionary(t.requests, CATEGORICAL_FEATURES))
-    blocks = E.one_hot_blocks(dicts)
-    slots = [F.struct(F.lit(c).alias("column"),
-                      (F.lit(off) + E.ordinal(c, dicts[c])).cast("int").alias("slot")) for c, off, _ in blocks]
-    return (t.requests.select(*KEY, F.explode(F.array(*slots)).alias("s"))
-            .where(F.col("s.slot").isNotNull()).select(*KEY, "s.column", "s.slot"))
+    slots = E.with_slots(E.category_dictionary(t.requests, CATEGORICAL_FEATURES))
+    long = _long_categoricals(t.requests, KEY, CATEGORICAL_FEATURES).where(F.col("value").isNotNull())
+    return E.look_up(long, slots, "slot").select(*KEY, "column", "slot")
 
 
 def sanitize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation and test values checked against dictionaries fitted on the train part."""
     t = Tables(spark, tables_dir)
     split = O.chronological_split(t.requests.select(*KEY, "created_at", *CATEGORICAL_FEATURES))
-    train = split.where(F.col("split") == "train")
-    dicts = E.collect_dictionaries(E.category_dictionary(train, CATEGORICAL_FEATURES, needs_unknown=True))
-    rest = split.where(F.col("split") != "train")
-    entries = [F.struct(F.lit(c).alias("column"), domain_text(c).alias("value"),
-                        E.sanitize(c, dicts.get(c, [E.UNKNOWN]), True).alias("sanitized"))
-               for c in CATEGORICAL_FEATURES]
-    return rest.select("position", F.explode(F.array(*entries)).alias("e")).select(
-        "position", "e.column", "e.value", "e.sanitized")
+    dictionary = E.category_dictionary(split.where(F.col("split") == "train"), CATEGORICAL_FEATURES)
+    long = _long_categoricals(split.where(F.col("split") != "train"), ["position"], CATEGORICAL_FEATURES)
+    sanitized = F.when(F.col("index").isNotNull(), F.col("value")).otherwise(F.lit(E.UNKNOWN))
+    return E.look_up(long, dictionary, "index").select("position", "column", "value", sanitized.alias("sanitized"))
 
 
 def tfidf_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
