@@ -201,7 +201,7 @@ def load_exports(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     folder = new_run_folder(spark, "load")
     loaded = [read_requests(spark, path).select(F.lit(form).alias("file_form"), F.col("_metadata.file_path").alias("source_path"), *FIELD_NAMES)
               for form, path in files.items()]
-    rows = materialize(reduce(DataFrame.unionByName, loaded), f"{folder}/rows")
+    rows = materialize(reduce(DataFrame.unionByName, loaded), f"{folder}/rows", compression="zstd")
     materialize(rows.groupBy("file_form", "source_path").agg(F.count("*").alias("rows")), f"{folder}/rows_per_file")
     return rows
 
