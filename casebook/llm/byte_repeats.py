@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.repeats import Windows, byte_symbols, without_repeats
-from casebook.sources.tables import read_table
+from casebook.llm.shared import read_corpus
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -26,6 +26,6 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100) -> DataFram
 
 def byte_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what remains."""
-    out = remove_repeated_strings(read_table(spark, tables, "documents"))
+    out = remove_repeated_strings(read_corpus(spark, tables))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return out.select("doc_id", F.col("length").alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

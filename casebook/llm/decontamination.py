@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm import textarrays as ta
 from casebook.llm.fmindex import FMIndex
+from casebook.llm.shared import read_corpus
 from casebook.llm.toxicity import LOWERED, OUTSIDE
 from casebook.sources.tables import read_table
 
@@ -182,7 +183,7 @@ def cut_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10) -
 
 def contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents hold benchmark passages, how many of their words, and from which items."""
-    found = find_passages(read_table(spark, tables, "documents").select("doc_id", "text"), read_table(spark, tables, "benchmark"))
+    found = find_passages(read_corpus(spark, tables).select("doc_id", "text"), read_table(spark, tables, "benchmark"))
     n_hit = F.aggregate("hit", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),

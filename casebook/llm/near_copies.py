@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm import textarrays as ta
-from casebook.llm.shared import saved
-from casebook.sources.tables import read_table
+from casebook.llm.shared import read_corpus, saved
 
 U64 = np.uint64
 #: A pair with similarity 0.8 shares a band with probability 1 - (1 - 0.8**3)**10 = 0.9992.
@@ -403,7 +402,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Each document of the corpus with the group of its near copies."""
-    return near_copies(read_table(spark, tables, "documents"))
+    return near_copies(read_corpus(spark, tables))
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.repeats import Windows, without_repeats, word_symbols
-from casebook.sources.tables import read_table
+from casebook.llm.shared import read_corpus
 
 
 def remove_repeated_passages(documents: DataFrame, words: int = 13) -> DataFrame:
@@ -27,6 +27,6 @@ def remove_repeated_passages(documents: DataFrame, words: int = 13) -> DataFrame
 
 def passage_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document repeat an earlier document, and a digest of what remains."""
-    out = remove_repeated_passages(read_table(spark, tables, "documents"))
+    out = remove_repeated_passages(read_corpus(spark, tables))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return out.select("doc_id", F.col("length").alias("n_words"), removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm import textarrays as ta
+from casebook.llm.shared import read_corpus
 from casebook.llm.statistics import NAMES, measure
 from casebook.sources.tables import read_table
 
@@ -119,5 +120,5 @@ def fold(of: int) -> Column:
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of every document, learnt from four fifths of the labels; the rest tests the scores."""
     labels = read_table(spark, tables, "labels").where(fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
-    scores = score_quality(read_table(spark, tables, "documents"), labels)
+    scores = score_quality(read_corpus(spark, tables), labels)
     return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))

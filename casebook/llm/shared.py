@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.session import checkpoint_root
+from casebook.session import checkpoint_root, spread
+from casebook.sources.tables import read_table
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -21,6 +22,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def read_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """Read the documents for costly work on each text, evenly spread over the tasks.
+
+    A table stored in few large blocks is written anew once, so that no later step reads it in few tasks.
+    """
+    rows = read_table(spark, tables, "documents")
+    even = spread(rows)
+    return rows if even is rows else saved(even)
+
+
 def running_total(df: DataFrame, keys: list[str], order: list[Column], value: Column, rows: int, name: str = "before",
                   per_bucket: int = 20_000) -> DataFrame:
     """Add the sum of ``value`` over the rows that come before a row within its keys, which are not null.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casebook.llm import textarrays as ta
 from casebook.llm.chain import Chain
 from casebook.llm.quality import KEEP_FROM, fold
+from casebook.llm.shared import read_corpus
 from casebook.sources.tables import read_table
 
 #: Labelled documents to learn from at most, drawn by a hash of their id.
@@ -208,5 +209,5 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, learnt from three quarters of the labels; the rest tests the scores."""
     labels = read_table(spark, tables, "labels").where(fold(4) != 2).select("doc_id", F.col("toxic").alias("label"))
-    scores = score_toxicity(read_table(spark, tables, "documents"), labels)
+    scores = score_toxicity(read_corpus(spark, tables), labels)
     return scores.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))

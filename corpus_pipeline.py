@@ -12,6 +12,7 @@ from casebook.llm.mixing import mixed_documents
 from casebook.llm.near_copies import one_of_each_group
 from casebook.llm.quality import good_documents
 from casebook.llm.sharding import assign_shards
+from casebook.llm.shared import read_corpus
 from casebook.session import checkpoint_root
 from casebook.sources.tables import read_table
 
@@ -56,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the stages to the documents table; each result is written and read again."""
-    docs = read_table(spark, tables, "documents")
+    docs = read_corpus(spark, tables)
     folder = f"{checkpoint_root(spark)}/llm/{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables).write.parquet(f"{folder}/{number}")

@@ -1,11 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-TABLES = ["ticket_records", "ticket_json", "online_docs", "ticket_scores", "category_tree", "field_domains"]
+from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="session")
@@ -32,9 +30,16 @@ def small(data_root):
     return f"{data_root}/sf0.001"
 
 
-def duck(base: str, sql: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    return con.execute(sql).df()
+@pytest.fixture
+def one_block(spark, tmp_path):
+    """Rows in a single row group of a file that is cut into many partitions; only one of them has rows."""
+    cores = spark.sparkContext.defaultParallelism
+    path = f"{tmp_path}/documents.parquet"
+    spark.range(40_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text")).coalesce(1).write.parquet(path)
+    names = {"spark.sql.files.maxPartitionBytes": str(2_000_000 // (4 * cores)), "spark.sql.files.openCostInBytes": "0"}
+    old = {k: spark.conf.get(k) for k in names}
+    for k, v in names.items():
+        spark.conf.set(k, v)
+    yield str(tmp_path)
+    for k, v in old.items():
+        spark.conf.set(k, v)

@@ -1,7 +1,11 @@
 import datetime as dt
 import math
 
+import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
+
+TABLES = ["ticket_records", "ticket_json", "online_docs", "ticket_scores", "category_tree", "field_domains"]
 
 
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
@@ -36,3 +40,15 @@ def assert_frames_match(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, keys: l
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), (c, i, a, b)
             else:
                 assert str(a) == str(b), (c, i, a, b)
+
+
+def duck(base: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    return con.execute(sql).df()
+
+
+def rows_by_task(df) -> list[int]:
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
