@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.session import checkpoint_root, spread
+from casebook.session import checkpoint_root, spread_once
 from casebook.sources.tables import read_table
 
 
@@ -27,9 +27,7 @@ def read_corpus(spark: SparkSession, tables: str) -> DataFrame:
 
     A table stored in few large blocks is written anew once, so that no later step reads it in few tasks.
     """
-    rows = read_table(spark, tables, "documents")
-    even = spread(rows)
-    return rows if even is rows else saved(even)
+    return spread_once(read_table(spark, tables, "documents"))
 
 
 def running_total(df: DataFrame, keys: list[str], order: list[Column], value: Column, rows: int, name: str = "before",

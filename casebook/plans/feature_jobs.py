@@ -15,7 +15,7 @@ from casebook.operators import ordering as O
 from casebook.operators import tfidf as TF
 from casebook.operators.quality import clean_dataset
 from casebook.plans.common import Tables
-from casebook.session import spread
+from casebook.session import spread_once
 
 KEY = ["ticket_id", "updated_at"]
 
@@ -115,8 +115,8 @@ def tfidf_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    vocab = TF.fit_vocabulary(t.requests.select(combined().alias("text")))
-    docs = TF.with_weights(spread(t.requests.select(*KEY, combined().alias("text"))), "text", vocab, "w")
+    texts = spread_once(t.requests.select(*KEY, combined().alias("text")))
+    docs = TF.with_weights(texts, "text", TF.fit_vocabulary(texts), "w")
     return (docs.select(*KEY, F.explode_outer("w").alias("w")).where(F.col("w").isNotNull())
             .select(*KEY, "w.term", F.col("w.index").cast("int").alias("index"), "w.weight"))
 
