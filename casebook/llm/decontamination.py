@@ -107,7 +107,7 @@ def finder(phrases, carry: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in ta.small_batches(batches, carry):
             buf, off = ta.flat(batch.column(carry))
             parts, words = [], 0
             for i, j, some, at in ta.pieces(buf, off):

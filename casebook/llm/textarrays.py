@@ -82,6 +82,13 @@ def pieces(buf: np.ndarray, off: np.ndarray, most: int = PIECE_BYTES) -> Iterato
         i = j
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, most: int = 4 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``most`` bytes of text in a column, so that work on one takes little memory."""
+    for batch in batches:
+        for i, j, _, _ in pieces(*flat(batch.column(column)), most):
+            yield batch.slice(i, j - i)
+
+
 def words(buf: np.ndarray, off: np.ndarray, outside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and the n + 1 offsets of the texts counted in words.
 

@@ -1,11 +1,13 @@
 import hashlib
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from casebook.llm import decontamination
-from casebook.llm.decontamination import contamination, cut_passages, find_passages
+from casebook.llm.decontamination import Phrases, contamination, cut_passages, find_passages, finder
 from casebook.llm.fmindex import FMIndex
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -66,6 +68,21 @@ def test_passages_match_brute_force(spark, monkeypatch):
     assert find_passages(rows.where("false"), bench).count() == 0
 
 
+def test_large_batches_are_searched_in_small_parts():
+    docs, items = made_rows()
+    texts = [t for _, t in docs[:80]] * 700
+    want, schema = brute(docs, items), pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), (
+        "hit", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("items", pa.list_(pa.string()))])
+    n = len(texts)
+    batch = pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip((list(range(80)) * 700, texts, [0] * n, [[]] * n, [[]] * n), schema)], schema=schema)
+    phrases = Phrases.of([(str(i), t) for i, t in items if t is not None], 10)
+    parts = list(finder(SimpleNamespace(value=phrases), 1)(iter([batch])))
+    assert len(parts) > 1 and sum(p.num_rows for p in parts) == n
+    assert all(sum(len(t.encode()) for t in p.column(1).to_pylist()) <= 4 << 20 for p in parts)
+    for r in (r for p in parts for r in p.to_pylist()):
+        assert (r["n_words"], sum(s["end"] - s["start"] for s in r["hit"]), r["items"]) == want[r["doc_id"]]
+
+
 def test_cut_texts_hold_only_the_rest(spark):
     docs = spark.createDataFrame([(1, "Keep. One two three four five six seven eight nine ten! End", 9), (2, None, 0)], "doc_id long, text string, n_chars long")
     bench = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "item_id long, text string")
