@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ TOKENS = "doc_id long, part int, before long, n_tokens long, tokens array<int>"
 MOST_WORDS = 500_000
 #: New words that are encoded in one call; longer calls take more time for each word.
 LEARN_TOGETHER = 500
+#: Bytes of text that are encoded together; a word is looked up once in them.
+ENCODE_BYTES = 4 << 20
+LETTERS = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 
 _models: dict[int, tuple] = {}
 
@@ -42,43 +47,78 @@ _models: dict[int, tuple] = {}
 class WordEncoder:
     """Encode texts with a tokenizer that never joins text across white space, each word once.
 
-    Words are split at ASCII white space only, which such a tokenizer drops itself.
+    Words are split at ASCII white space, which such a tokenizer drops itself, and before a mark that
+    follows an ASCII letter or digit, if the tokenizer always splits there. So a word is learnt once,
+    whatever mark comes after it.
     """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
-        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer = self.for_letters = Tokenizer.from_str(model)
+        if self.keeps(string.ascii_lowercase):
+            self.for_letters = Tokenizer.from_str(model)
+            self.for_letters.normalizer, self.for_letters.pre_tokenizer = None, WhitespaceSplit()
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.marks = np.isin(np.arange(256), [ord(m) for m in string.punctuation if self.splits_before(m)])
 
-    def learn(self, words: list[bytes]) -> None:
+    def keeps(self, text: str) -> bool:
+        """Whether a text reaches the model whole and unchanged, so that words of such letters need no preparation."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        return split is not None and [p for p, _ in split.pre_tokenize_str(normal.normalize_str(text) if normal else text)] == [text]
+
+    def splits_before(self, mark: str) -> bool:
+        """Whether a mark after a letter or digit begins a new piece. No mark of an added token does."""
+        split = self.tokenizer.pre_tokenizer
+        if split is None or any(mark in t.content for t in self.tokenizer.get_added_tokens_decoder().values()):
+            return False
+        return all([span for _, span in split.pre_tokenize_str(before + mark)] == [(0, 1), (1, 2)] for before in "a1")
+
+    def learn(self, words: list[bytes], tokenizer) -> None:
         for i in range(0, len(words), LEARN_TOGETHER):
             some = [w.decode() for w in words[i: i + LEARN_TOGETHER]]
-            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            found = tokenizer.encode(" ".join(some), add_special_tokens=False)
             starts = np.cumsum([0, *(len(w) + 1 for w in some)])
             at = np.array([a for a, _ in found.offsets], np.int64)
             cuts = np.searchsorted(at, starts).tolist()
             ids = np.array(found.ids, "<u4").tobytes()
             self.known.update((w, ids[4 * a: 4 * b]) for w, a, b in zip(words[i: i + LEARN_TOGETHER], cuts, cuts[1:]))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text.
+    def look_up(self, words: list[bytes]) -> list[bytes]:
+        """Little-endian 32-bit ids of each of some distinct words.
 
         When half of the store is full, its words become the older half; those that occur again
         move back, so frequent words are kept and rare ones are forgotten.
         """
-        split = [t.split() for t in texts]
-        words = set().union(*split)
-        new = words.difference(self.known)
+        new = {w for w in words if w not in self.known}
         if len(self.known) + len(new) > MOST_WORDS // 2:
-            self.older, self.known, new = self.known, {}, words
+            self.older, self.known, new = self.known, {}, set(words)
         again = new.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
-        self.learn(list(new - again))
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        new -= again
+        letters = {w for w in new if w.isalpha() and w.islower()}
+        self.learn(list(letters), self.for_letters)
+        self.learn(list(new - letters), self.tokenizer)
+        return list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and the n + 1 offsets of the texts among them."""
+        buf, off = ta.flat(texts)
+        cuts = np.flatnonzero(LETTERS[buf[:-1]] & self.marks[buf[1:]]) + 1
+        apart, off = np.insert(buf, cuts, ord(" ")), off + np.searchsorted(cuts, off)
+        lists = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(off), pa.py_buffer(apart)]).view(pa.large_string()))
+        found = lists.flatten().dictionary_encode()
+        ids = self.look_up(found.dictionary.view(pa.large_binary()).to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        word = found.indices.to_numpy()
+        ends = np.r_[0, np.cumsum(sizes[word])]
+        first = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
+        places = np.repeat(first, sizes[word]) + np.arange(ends[-1])
+        by_text = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+        return np.frombuffer(b"".join(ids), "<i4")[places], ends[by_text]
 
 
 def encoder(model, end: int):
@@ -87,18 +127,16 @@ def encoder(model, end: int):
         if key not in _models:
             _models.clear()
             _models[key] = WordEncoder(model.value)
-        part, before, last = TaskContext.get().partitionId(), 0, np.array([end], "<u4").tobytes()
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            buf, off = ta.flat(batch.column(1))
-            for i, j, some, at in ta.pieces(buf, off):
-                raw, at = some.tobytes(), at.tolist()
-                ids = [x + last for x in _models[key].encode([raw[a:b] for a, b in zip(at, at[1:])])]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                ends = np.cumsum(sizes)
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            for i, j, _, _ in ta.pieces(*ta.flat(batch.column(1)), ENCODE_BYTES):
                 n = j - i
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, n), pa.array(np.full(n, part, np.int32)), pa.array(before + ends - sizes), pa.array(sizes), lists], names=["doc_id", "part", "before", "n_tokens", "tokens"])
-                before += int(ends[-1])
+                ids, at = _models[key].encode(batch.column(1).slice(i, n))
+                ids = np.insert(ids, at[1:], end)
+                at += np.arange(n + 1)
+                lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, n), pa.array(np.full(n, part, np.int32)), pa.array(before + at[:-1]), pa.array(np.diff(at)), lists], names=["doc_id", "part", "before", "n_tokens", "tokens"])
+                before += int(at[-1])
 
     return run
 

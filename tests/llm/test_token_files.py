@@ -2,8 +2,9 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from casebook.llm.token_files import WordEncoder, read_tokens, token_files, write_tokens
 
@@ -16,9 +17,23 @@ def test_words_encode_as_whole_texts(data_root):
     whole = Tokenizer.from_file(MODEL)
     texts = [t or "" for t in ODD]
     texts += [t or "" for t in pq.read_table(f"{data_root}/sf0.01/documents.parquet")["text"].to_pylist()]
-    got = WordEncoder(open(MODEL).read()).encode([t.encode() for t in texts])
-    for text, ids in zip(texts, got):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    ids, at = WordEncoder(open(MODEL).read()).encode(pa.array(texts))
+    for text, a, b in zip(texts, at, at[1:]):
+        assert ids[a:b].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_a_word_is_learnt_once_whatever_mark_follows():
+    encoder, whole = WordEncoder(open(MODEL).read()), Tokenizer.from_file(MODEL)
+    texts = ["zebra zebra. (zebra) zebra?! zebra's zebra'so 'sy", "zebra, zebra... e\u0301. x<|endoftext|>. 3.5%", "zebra;"]
+    ids, at = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert {w for w in encoder.known if b"zebra" in w} == {b"zebra", b"(zebra"}
+
+
+def test_marks_stay_where_the_tokenizer_keeps_them():
+    joined = Tokenizer(models.WordLevel({"end.": 0, "end": 1, ".": 2}, unk_token="end"))
+    joined.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    assert WordEncoder(joined.to_str()).encode(pa.array(["end. end", None]))[0].tolist() == [0, 1]
 
 
 def test_files_round_trip(spark, tmp_path):
