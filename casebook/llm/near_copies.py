@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm import textarrays as ta
-from casebook.llm.shared import read_corpus, saved
+from casebook.llm.shared import few_texts_at_once, read_corpus, saved
 
 U64 = np.uint64
 #: A pair with similarity 0.8 shares a band with probability 1 - (1 - 0.8**3)**10 = 0.9992.
@@ -359,7 +359,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     only if equal. Repeated rows get the same result each.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+    texts = few_texts_at_once(documents).select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     digest = [F.xxhash64("text").alias("h"), F.crc32("text").alias("c"), F.octet_length("text").alias("n")]
     whole = saved(texts.select("doc_id", *digest))
     first = saved(whole.groupBy("h", "c", "n").agg(F.min("doc_id").alias("copy_of")))

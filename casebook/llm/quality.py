@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm import textarrays as ta
-from casebook.llm.shared import read_corpus
+from casebook.llm.shared import few_texts_at_once, read_corpus
 from casebook.llm.statistics import NAMES, measure
 from casebook.sources.tables import read_table
 
@@ -70,7 +70,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> Discriminant | None:
     """Learn from labelled documents; ``labels`` has doc_id and label. None without usable ones."""
     known = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
     known = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED))
-    sample = documents.select("doc_id", "text").join(known, "doc_id").select("label", "text").mapInArrow(sampled, "label int, statistics array<double>").toArrow()
+    sample = few_texts_at_once(documents).select("doc_id", "text").join(known, "doc_id").select("label", "text").mapInArrow(sampled, "label int, statistics array<double>").toArrow()
     if not sample.num_rows:
         return None
     x = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in sample["statistics"].chunks]).reshape(-1, len(NAMES))

@@ -10,6 +10,21 @@ from pyspark.sql import functions as F
 from casebook.session import checkpoint_root, spread_once
 from casebook.sources.tables import read_table
 
+#: Whole texts that Python gets at once at most.
+BATCH_TEXTS = 2_000
+
+
+def few_texts_at_once(df: DataFrame) -> DataFrame:
+    """Make Spark hand texts to Python in smaller batches than usual, for the rest of the session.
+
+    An executor and each of its Python workers hold a batch several times over while it is passed
+    on and worked on, and keep that memory afterwards.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_TEXTS:
+        conf.set(name, str(BATCH_TEXTS))
+    return df
+
 
 def saved(df: DataFrame) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
