@@ -144,3 +144,14 @@ def test_missing_column_is_named(spark):
     df = spark.createDataFrame([(1,)], "created_at int")
     with pytest.raises(ValueError, match="resolved_at, satisfaction_score, customer_sentiment"):
         project_required(df)
+
+
+def test_few_rows_are_numbered_in_few_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        out = O.with_global_position(spark.range(100).withColumnRenamed("id", "n"), [F.desc("n")])
+        assert out.rdd.getNumPartitions() < 64
+        assert all(r.position == 99 - r.n for r in out.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
