@@ -6,7 +6,7 @@ import os
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.llm import textarrays as ta
+from casebook.llm.shared import few_texts_at_once
 from casebook.session import checkpoint_root
 from casebook.sources.tables import read_table
 
@@ -35,11 +36,10 @@ FILE_FORMAT = {
 TOKENS = "doc_id long, part int, before long, n_tokens long, tokens array<int>"
 #: Words whose ids a Python worker remembers.
 MOST_WORDS = 500_000
-#: New words that are encoded in one call; longer calls take more time for each word.
-LEARN_TOGETHER = 500
+#: Words with other signs than letters that are encoded in one call; longer calls take more time for each word.
+LEARN_TOGETHER = 100
 #: Bytes of text that are encoded together; a word is looked up once in them.
-ENCODE_BYTES = 4 << 20
-LETTERS = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+ENCODE_BYTES = 2 << 20
 
 _models: dict[int, tuple] = {}
 
@@ -49,26 +49,35 @@ class WordEncoder:
 
     Words are split at ASCII white space, which such a tokenizer drops itself, and before a mark that
     follows an ASCII letter or digit, if the tokenizer always splits there. So a word is learnt once,
-    whatever mark comes after it.
+    whatever mark comes after it. Words and their ids are kept in Arrow arrays, which take a fraction
+    of the memory of Python objects, and are found by a hash and then compared.
     """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import WhitespaceSplit
 
-        self.tokenizer = self.for_letters = Tokenizer.from_str(model)
-        if self.keeps(string.ascii_lowercase):
-            self.for_letters = Tokenizer.from_str(model)
-            self.for_letters.normalizer, self.for_letters.pre_tokenizer = None, WhitespaceSplit()
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        self.marks = np.isin(np.arange(256), [ord(m) for m in string.punctuation if self.splits_before(m)])
-
-    def keeps(self, text: str) -> bool:
-        """Whether a text reaches the model whole and unchanged, so that words of such letters need no preparation."""
-        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        return split is not None and [p for p, _ in split.pre_tokenize_str(normal.normalize_str(text) if normal else text)] == [text]
+        self.tokenizer = Tokenizer.from_str(model)
+        marks = {m for m in string.punctuation if self.splits_before(m)}
+        self.kinds = bytes(1 if b < 128 and chr(b).isalnum() else 2 if chr(b) in marks else 0 for b in range(256))
+        self.spell = self.spelling()
+        # The first entry is no word, so that there is always one to compare with.
+        self.words, self.ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self.hashes, self.places = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        self.used, self.turn = np.zeros(1, np.int32), 0
+
+    @property
+    def known(self) -> set[bytes]:
+        """The words whose ids are remembered."""
+        return {w.encode() for w in self.words[1:].to_pylist()}
+
+    def spelling(self) -> Callable[[pa.Array], pa.Array] | None:
+        """How words of ASCII letters reach the model, if they do so whole: in lower case or unchanged."""
+        normal, split, letters = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, 2 * string.ascii_letters
+        if split is None or any(t.content.isalpha() for t in self.tokenizer.get_added_tokens_decoder().values()):
+            return None
+        pieces = [p for p, _ in split.pre_tokenize_str(normal.normalize_str(letters) if normal else letters)]
+        return pc.ascii_lower if pieces == [letters.lower()] else (lambda words: words) if pieces == [letters] else None
 
     def splits_before(self, mark: str) -> bool:
         """Whether a mark after a letter or digit begins a new piece. No mark of an added token does."""
@@ -77,48 +86,64 @@ class WordEncoder:
             return False
         return all([span for _, span in split.pre_tokenize_str(before + mark)] == [(0, 1), (1, 2)] for before in "a1")
 
-    def learn(self, words: list[bytes], tokenizer) -> None:
-        for i in range(0, len(words), LEARN_TOGETHER):
-            some = [w.decode() for w in words[i: i + LEARN_TOGETHER]]
-            found = tokenizer.encode(" ".join(some), add_special_tokens=False)
+    def learn(self, letters: pa.Array, others: pa.Array) -> pa.Array:
+        """Little-endian 32-bit ids of each word: words of ASCII letters from the model, others from the whole tokenizer."""
+        tokenize, ids, sizes = self.tokenizer.model.tokenize, [], []
+        for word in self.spell(letters).to_pylist() if len(letters) else []:
+            found = [t.id for t in tokenize(word)]
+            ids += found
+            sizes.append(len(found))
+        for i in range(0, len(others), LEARN_TOGETHER):
+            some = others[i: i + LEARN_TOGETHER].to_pylist()
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             starts = np.cumsum([0, *(len(w) + 1 for w in some)])
-            at = np.array([a for a, _ in found.offsets], np.int64)
-            cuts = np.searchsorted(at, starts).tolist()
-            ids = np.array(found.ids, "<u4").tobytes()
-            self.known.update((w, ids[4 * a: 4 * b]) for w, a, b in zip(words[i: i + LEARN_TOGETHER], cuts, cuts[1:]))
-
-    def look_up(self, words: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each of some distinct words.
-
-        When half of the store is full, its words become the older half; those that occur again
-        move back, so frequent words are kept and rare ones are forgotten.
-        """
-        new = {w for w in words if w not in self.known}
-        if len(self.known) + len(new) > MOST_WORDS // 2:
-            self.older, self.known, new = self.known, {}, set(words)
-        again = new.intersection(self.older)
-        self.known.update((w, self.older[w]) for w in again)
-        new -= again
-        letters = {w for w in new if w.isalpha() and w.islower()}
-        self.learn(list(letters), self.for_letters)
-        self.learn(list(new - letters), self.tokenizer)
-        return list(map(self.known.__getitem__, words))
+            ids += found.ids
+            sizes += np.diff(np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)).tolist()
+        ends = 4 * np.cumsum([0, *sizes], dtype=np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.array(ids, "<u4"))])
+
+    def forget(self) -> None:
+        """Keep the half of the words that occurred last."""
+        keep = np.zeros(len(self.words), bool)
+        keep[np.argsort(-self.used, kind="stable")[: MOST_WORDS // 2]] = keep[0] = True
+        self.words, self.ids, self.used = self.words.filter(pa.array(keep)), self.ids.filter(pa.array(keep)), self.used[keep]
+        left = keep[self.places]
+        self.hashes, self.places = self.hashes[left], (np.cumsum(keep) - 1)[self.places[left]]
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """Little-endian 32-bit ids of each of some distinct words."""
+        if len(self.words) > MOST_WORDS:
+            self.forget()
+        buf, off = ta.flat(words)
+        hashes = ta.word_hashes(buf, off[:-1], off[1:])
+        places = self.places[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)]
+        new = np.flatnonzero(~pc.equal(self.words.take(pa.array(places)), words).to_numpy(zero_copy_only=False))
+        if len(new):
+            direct = pc.ascii_is_alpha(words.take(pa.array(new))).to_numpy(zero_copy_only=False) & (self.spell is not None)
+            letters, others = words.take(pa.array(new[direct])), words.take(pa.array(new[~direct]))
+            new = np.r_[new[direct], new[~direct]]
+            places[new] = len(self.words) + np.arange(len(new))
+            self.words = pa.concat_arrays([self.words, letters, others])
+            self.ids = pa.concat_arrays([self.ids, self.learn(letters, others)])
+            self.used = np.r_[self.used, np.zeros(len(new), np.int32)]
+            new = new[np.argsort(hashes[new])]
+            at = np.searchsorted(self.hashes, hashes[new])
+            self.hashes, self.places = np.insert(self.hashes, at, hashes[new]), np.insert(self.places, at, places[new])
+        self.turn += 1
+        self.used[places] = self.turn
+        return self.ids.take(pa.array(places))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the n + 1 offsets of the texts among them."""
         buf, off = ta.flat(texts)
-        cuts = np.flatnonzero(LETTERS[buf[:-1]] & self.marks[buf[1:]]) + 1
+        kinds = np.frombuffer(buf.tobytes().translate(self.kinds), np.uint8)
+        cuts = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
         apart, off = np.insert(buf, cuts, ord(" ")), off + np.searchsorted(cuts, off)
         lists = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(off), pa.py_buffer(apart)]).view(pa.large_string()))
         found = lists.flatten().dictionary_encode()
-        ids = self.look_up(found.dictionary.view(pa.large_binary()).to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        word = found.indices.to_numpy()
-        ends = np.r_[0, np.cumsum(sizes[word])]
-        first = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
-        places = np.repeat(first, sizes[word]) + np.arange(ends[-1])
+        ids, ends = ta.flat(self.look_up(found.dictionary).take(found.indices))
         by_text = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
-        return np.frombuffer(b"".join(ids), "<i4")[places], ends[by_text]
+        return ids.view("<i4"), ends[by_text] // 4
 
 
 def encoder(model, end: int):
@@ -149,7 +174,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | Path, end:
     """
     spark = documents.sparkSession
     model = spark.sparkContext.broadcast(Path(tokenizer).read_text())
-    ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = few_texts_at_once(documents).select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encoder(model, end), TOKENS).write.options(**FILE_FORMAT).parquet(folder)
     return folder
 

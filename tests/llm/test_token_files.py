@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -6,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from casebook.llm import token_files as files
 from casebook.llm.token_files import WordEncoder, read_tokens, token_files, write_tokens
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -30,6 +32,52 @@ def test_a_word_is_learnt_once_whatever_mark_follows():
     assert {w for w in encoder.known if b"zebra" in w} == {b"zebra", b"(zebra"}
 
 
+def test_remembered_words_take_little_memory():
+    encoder = WordEncoder(open(MODEL).read())
+    encoder.encode(pa.array(["first"]))
+    texts = pa.array([" ".join(f"{'abcdefghij'[n % 10]}{n:x}" for n in range(i, i + 1000)) for i in range(0, 60_000, 1000)])
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    encoder.encode(texts)
+    taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert len(encoder.known) > 60_000 and taken < 100 * 60_000
+
+
+def test_forgotten_words_are_learnt_again(monkeypatch):
+    monkeypatch.setattr(files, "MOST_WORDS", 6)
+    encoder, whole = WordEncoder(open(MODEL).read()), Tokenizer.from_file(MODEL)
+    for text in ["one two three Four", "one five six été", "one seven 8 nine's", None, "two Three été one", "ONE TWO ten", " "]:
+        ids, at = encoder.encode(pa.array([text, "one"]))
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [whole.encode(t or "", add_special_tokens=False).ids for t in (text, "one")]
+    assert b"one" in encoder.known and b"seven" not in encoder.known
+    assert encoder.encode(pa.array([None, " "]))[1].tolist() == [0, 0, 0]
+
+
+def test_words_that_share_a_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(files.ta, "word_hashes", lambda buf, starts, ends: (ends - starts).astype(np.uint64))
+    encoder, whole = WordEncoder(open(MODEL).read()), Tokenizer.from_file(MODEL)
+    for text in ["cat dog", "dog cow cat", "cow"]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_capitals_stay_where_the_tokenizer_keeps_them():
+    cased = Tokenizer(models.WordLevel({"End": 0, "end": 1}, unk_token="end"))
+    cased.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    assert WordEncoder(cased.to_str()).encode(pa.array(["End end End"]))[0].tolist() == [0, 1, 0]
+
+
+def test_texts_reach_python_in_small_batches(spark, tmp_path):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "10000")
+        write_tokens(spark.createDataFrame([(1, "a")], "doc_id long, text string"), str(tmp_path / "tokens"), MODEL, 2)
+        assert int(spark.conf.get(name)) <= 2000
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_marks_stay_where_the_tokenizer_keeps_them():
     joined = Tokenizer(models.WordLevel({"end.": 0, "end": 1, ".": 2}, unk_token="end"))
     joined.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
