@@ -35,7 +35,7 @@ FILE_FORMAT = {
 }
 TOKENS = "doc_id long, part int, before long, n_tokens long, tokens array<int>"
 #: Words whose ids a Python worker remembers.
-MOST_WORDS = 500_000
+MOST_WORDS = 1_000_000
 #: Words with other signs than letters that are encoded in one call; longer calls take more time for each word.
 LEARN_TOGETHER = 100
 #: Bytes of text that are encoded together; a word is looked up once in them.
